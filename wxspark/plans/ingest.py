@@ -187,7 +187,7 @@ def applied_steps(spark: SparkSession, path: str) -> tuple[bool, set[int]]:
     return base, {int(r["batch_id"]) for r in rows if r["step"] == "batch"}
 
 
-def _log(spark: SparkSession, path: str, step: str, batch_id: int | None) -> None:
+def log_step(spark: SparkSession, path: str, step: str, batch_id: int | None) -> None:
     spark.createDataFrame([(step, batch_id)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         _log_path(path)
     )
@@ -211,7 +211,7 @@ def resume_merge(
     base, done = applied_steps(spark, path)
     if not base:
         create_table(spark, path, observations, layout)
-        _log(spark, path, "base", None)
+        log_step(spark, path, "base", None)
     order = [int(r["batch_id"]) for r in batches.select("batch_id").distinct().orderBy("batch_id").collect()]
     parsed = feed.parse_lines(lines)
     applied = 0
@@ -221,7 +221,7 @@ def resume_merge(
         if stop_after is not None and applied >= stop_after:
             break
         apply_lines(spark, path, parsed.where(F.col("batch_id") == batch_id), layout)
-        _log(spark, path, "batch", batch_id)
+        log_step(spark, path, "batch", batch_id)
         applied += 1
     return applied
 
