@@ -120,6 +120,7 @@ def fit_k(points: DataFrame, k: int, seed: int = 1, max_iter: int = 300, attempt
     cluster comes out empty.
     """
     t, d = FEATURES
+    known_cost = None
     if k == 1:
         agg = points.agg(F.avg(t).alias("t"), F.avg(d).alias("d")).collect()[0]
         cents = [(float(agg["t"]), float(agg["d"]))]
@@ -135,6 +136,14 @@ def fit_k(points: DataFrame, k: int, seed: int = 1, max_iter: int = 300, attempt
                 featuresCol="_features",
                 predictionCol="_label",
             ).fit(vec)
+            summary = model.summary
+            if summary.numIter < max_iter and min(summary.clusterSizes) > 0 and len(summary.clusterSizes) == k:
+                # Converged with zero tolerance: the centres are the member means of
+                # an assignment that no longer changes, a Lloyd fixed point, and the
+                # training cost is that clustering's cost.
+                cents = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+                known_cost = float(summary.trainingCost)
+                break
             labelled = model.transform(vec).drop("_features")
             cents = _settle(points, labelled, k)
             if cents is not None:
@@ -146,6 +155,8 @@ def fit_k(points: DataFrame, k: int, seed: int = 1, max_iter: int = 300, attempt
     ordered = [cents[i] for i in order]
     mapping = F.create_map(*[x for old, new in rank.items() for x in (F.lit(old), F.lit(new))])
     labelled = points.withColumn("cluster", mapping[_nearest_label(cents)].cast("int"))
+    if known_cost is not None:
+        return Fit(k=k, cost=known_cost, centroids=ordered, labelled=labelled)
     cost = labelled.withColumn("_c", F.element_at(F.array(*[F.struct(F.lit(a).alias("t"), F.lit(b).alias("d")) for a, b in ordered]), F.col("cluster") + 1)).select(
         F.sum(F.pow(F.col(t) - F.col("_c.t"), 2) + F.pow(F.col(d) - F.col("_c.d"), 2)).alias("cost")
     ).collect()[0]["cost"]
@@ -181,4 +192,4 @@ def curve_frame(spark, fits_by_curve: dict, key_fields: Sequence[tuple[str, T.Da
 
 def stage_points(points: DataFrame) -> DataFrame:
     """Materialise the points once (checkpointed) for the repeated fits of a sweep."""
-    return checkpoint(points)
+    return checkpoint(points, "climate-points")

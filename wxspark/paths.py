@@ -38,7 +38,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def checkpoint(df):
-    """Reliably checkpoint ``df`` (eagerly) to cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpoint(df, name: str = "stage"):
+    """Cut the lineage of ``df`` by writing it once to the shared folder and reading it back.
+
+    Unlike ``Dataset.checkpoint``, which computes its input a second time to
+    write it, this computes ``df`` once; the written copy survives the loss of
+    any executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/wxspark-stages/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -187,10 +187,37 @@ def applied_steps(spark: SparkSession, path: str) -> tuple[bool, set[int]]:
     return base, {int(r["batch_id"]) for r in rows if r["step"] == "batch"}
 
 
+def log_steps(spark: SparkSession, path: str, step: str, batch_ids: list[int | None]) -> None:
+    """Append log entries (one file per commit) after the data they describe is committed."""
+    rows = [(step, b) for b in batch_ids]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(path))
+
+
 def log_step(spark: SparkSession, path: str, step: str, batch_id: int | None) -> None:
-    spark.createDataFrame([(step, batch_id)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        _log_path(path)
-    )
+    log_steps(spark, path, step, [batch_id])
+
+
+def plan_commits(
+    pending: list[tuple[int, int]], max_lines: int, stop_after: int | None = None
+) -> list[list[int]]:
+    """Group pending (batch_id, declared lines) in batch order into commits.
+
+    A commit takes consecutive batches while their declared lines stay within
+    ``max_lines`` (a larger batch commits alone). With ``stop_after`` only
+    that many batches are planned.
+    """
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    commits: list[list[int]] = []
+    size = 0
+    for batch_id, declared in pending:
+        if commits and size + declared <= max_lines:
+            commits[-1].append(batch_id)
+            size += declared
+        else:
+            commits.append([batch_id])
+            size = declared
+    return commits
 
 
 def resume_merge(
@@ -201,28 +228,29 @@ def resume_merge(
     batches: DataFrame,
     stop_after: int | None = None,
     layout=StationMinuteTable,
+    max_lines_per_commit: int = 5_000_000,
 ) -> int:
-    """Apply delivered batches in batch_id order, one committed batch at a time.
-
-    Continues from the first batch not in the log. With ``stop_after`` the run
-    stops after applying that many batches (as an interrupted run would).
-    Returns the number of batches applied in this run.
+    """Apply delivered batches in batch_id order, committing whole batches only.
+
+    Continues from the first batch not in the log. Consecutive batches are
+    applied together while their declared lines fit in one commit; a commit's
+    batches are logged only after its data is written, so a stop never leaves
+    half a batch recorded, and re-applying an unlogged commit changes nothing.
+    With ``stop_after`` the run stops after that many batches, as an
+    interrupted run would. Returns the number of batches applied in this run.
     """
     base, done = applied_steps(spark, path)
     if not base:
         create_table(spark, path, observations, layout)
         log_step(spark, path, "base", None)
-    order = [int(r["batch_id"]) for r in batches.select("batch_id").distinct().orderBy("batch_id").collect()]
+    listed = batches.select("batch_id", "declared_rows").orderBy("batch_id").collect()
+    pending = [(int(r["batch_id"]), int(r["declared_rows"] or 0)) for r in listed if int(r["batch_id"]) not in done]
     parsed = feed.parse_lines(lines)
     applied = 0
-    for batch_id in order:
-        if batch_id in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        apply_lines(spark, path, parsed.where(F.col("batch_id") == batch_id), layout)
-        log_step(spark, path, "batch", batch_id)
-        applied += 1
+    for commit in plan_commits(pending, max_lines_per_commit, stop_after):
+        apply_lines(spark, path, parsed.where(F.col("batch_id").isin(commit)), layout)
+        log_steps(spark, path, "batch", commit)
+        applied += len(commit)
     return applied
 
 

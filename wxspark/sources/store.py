@@ -7,9 +7,10 @@ Two layouts serve the two kinds of question:
 * the **time table**, partitioned by year and month and sorted down to the
   minute, for maps of one instant and scans of a period.
 
-Rows are range-partitioned on the sort key before writing, so each task
-writes a contiguous slice and a busy partition (a hub station, a busy month)
-is spread over several files instead of landing in one task.
+Rows are rebalanced on the folder partition columns before writing (the
+``rebalance`` hint): each folder is written by few tasks, so files stay few
+and large, and adaptive execution splits a busy folder (a hub station, a
+busy month) over several tasks instead of one.
 
 An upsert rewrites only the partitions its new rows touch, with Spark's
 dynamic partition overwrite. Every stored row keeps its load order
@@ -43,7 +44,7 @@ def write_station_table(df: DataFrame, path: str, mode: str = "errorifexists") -
 
     ``mode="overwrite_dynamic"`` replaces only the station partitions written.
     """
-    ordered = df.repartitionByRange("station", *TIME_SORT).sortWithinPartitions("station", *TIME_SORT)
+    ordered = df.hint("rebalance", "station").sortWithinPartitions("station", *TIME_SORT)
     _writer(ordered, mode).partitionBy("station").parquet(path)
 
 
@@ -52,7 +53,7 @@ def write_time_table(df: DataFrame, path: str, mode: str = "errorifexists") -> N
 
     ``mode="overwrite_dynamic"`` replaces only the year-month partitions written.
     """
-    ordered = df.repartitionByRange(*TIME_SORT).sortWithinPartitions(*TIME_SORT)
+    ordered = df.hint("rebalance", "year", "month").sortWithinPartitions(*TIME_SORT)
     _writer(ordered, mode).partitionBy("year", "month").parquet(path)
 
 
@@ -97,12 +98,15 @@ def upsert(
     touched = [tuple(r) for r in updates.select(*partition_cols).distinct().collect()]
     if not touched:
         return []
-    cond = F.lit(False)
-    for values in touched:
-        part = F.lit(True)
-        for c, v in zip(partition_cols, values):
-            part = part & (F.col(c) == F.lit(v))
-        cond = cond | part
+    if len(partition_cols) == 1:
+        cond = F.col(partition_cols[0]).isin([v[0] for v in touched])
+    else:
+        cond = F.lit(False)
+        for values in touched:
+            part = F.lit(True)
+            for c, v in zip(partition_cols, values):
+                part = part & (F.col(c) == F.lit(v))
+            cond = cond | part
     current = spark.read.schema(schema).parquet(path).where(cond)
     cols = [f.name for f in schema.fields]
     merged = last_per_key(current.select(*cols).unionByName(updates.select(*cols)), key, ORDER)
