@@ -63,7 +63,7 @@ def elbow_table(curves: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         & (F.col("k") < F.col("_K"))
         & (d > F.lag(d).over(w))
         & (d > F.lead(d).over(w)),
-    ).withColumn("_thr", d - F.lit(1.0) / (F.col("_K") - 1))
+    ).withColumn("_thr", d - F.try_divide(F.lit(1.0), (F.col("_K") - 1).cast("double")))
     t = t.withColumn(
         "_owner", F.last(F.when(F.col("_cand"), F.col("k")), ignorenulls=True).over(before)
     ).withColumn(
