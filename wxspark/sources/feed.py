@@ -37,21 +37,22 @@ _FLOAT_COLUMNS = {name for name, dtype in REPORT_FIELDS if dtype.typeName() == "
 def read_feed_csv(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
     """Read delivered CSV files with a header, every field as text.
 
-    The declared schema keeps types fixed; fields are bound by header name
-    (``enforceSchema`` off), so a file with reordered columns still loads.
-    ``line_no`` numbers data lines from 1 in file order.
+    Columns are bound by header name, not position, so a file with reordered
+    columns still loads; every field is read as a string (no inference) and
+    the result has the declared all-text feed schema. ``line_no`` numbers
+    data lines from 1 in file order.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .schema(FEED_CSV_SCHEMA)
-        .csv(path)
-    )
-    df = df.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_start", F.col("_metadata.file_block_start")
-    )
     from pyspark.sql import Window
 
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    missing = [f for f in FEED_CSV_SCHEMA.fieldNames() if f not in raw.columns]
+    if missing:
+        raise ValueError(f"feed file lacks fields {missing}")
+    df = raw.select(
+        *[F.col(f).cast("string").alias(f) for f in FEED_CSV_SCHEMA.fieldNames()],
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+    )
     w = Window.partitionBy("_file").orderBy("_start", F.monotonically_increasing_id())
     df = df.withColumn("line_no", F.row_number().over(w).cast("int"))
     if batch_id is not None:
