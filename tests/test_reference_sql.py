@@ -63,6 +63,12 @@ CASES = {
         ["point_id", "quarter"],
     ),
     "point_year_matrix": (reports.point_year_matrix, reports_sql.POINT_YEAR_MATRIX_SQL, ["point_id", "month", "year"]),
+    "station_daily_extremes": (
+        reports.station_daily_extremes,
+        reports_sql.STATION_DAILY_EXTREMES_SQL,
+        ["station", "year", "month", "day"],
+    ),
+    "frost_days": (reports.frost_days, reports_sql.FROST_DAYS_SQL, ["station", "year"]),
     "hourly_blend": (maps.hourly_blend, maps_sql.HOURLY_BLEND_SQL, ["station", "year", "month", "day", "hour"]),
     "hourly_mean": (maps.hourly_mean, maps_sql.HOURLY_MEAN_SQL, ["station", "year", "month", "day", "hour"]),
     "hourly_snapshot_all": (

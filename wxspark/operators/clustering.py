@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from wxspark.functions.numeric import present_text, round_half_even_1, usable
 from wxspark.paths import checkpoint
+from wxspark.sources.tables import scan_period
 
 POINT_KEY = ["station", "latitude", "longitude"]
 FEATURES = ["temperature", "dew_point"]
@@ -46,12 +47,13 @@ def climate_points(
     With ``by_year`` the points are per single year (a ``year`` column leads).
     """
     needed = ["latitude", "longitude", "temperature_fahrenheit", "dew_point_temperature", "feel"]
-    cond = F.col("year").between(years[0], years[1]) & present_text("station")
+    cond = present_text("station")
     for c in needed:
         cond = cond & usable(c)
     keys = (["year"] if by_year else []) + POINT_KEY
     return (
-        observations.where(cond)
+        scan_period(observations, years, ["year", "station", *needed])
+        .where(cond)
         .groupBy(*keys)
         .agg(
             round_half_even_1(F.avg(F.col("temperature_fahrenheit").cast("double"))).alias("temperature"),

@@ -59,6 +59,16 @@ def station_day_values(
     )
 
 
+def for_stations(df: DataFrame, stations: Sequence[str]) -> DataFrame:
+    """Only the rows of the given station codes (exact text); every report works for all otherwise."""
+    return df.where(F.col("station").isin(list(stations)))
+
+
+def chronological_order(df: DataFrame, keys: Sequence[str] = ("station",), time=("year", "month")) -> DataFrame:
+    """Sort a final result by key, then time; applied last, as it costs a range shuffle."""
+    return df.orderBy(*keys, *time)
+
+
 def stats_by(values: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """n, mean, min, max and population standard deviation per group."""
     v = F.col(value)

@@ -274,3 +274,35 @@ def point_year_matrix(
     m = stats.month_year_matrix(_interval_monthly(spark, base_dir, indicator, years))
     near = _points_near(spark, base_dir)
     return near.join(m, "station").select("point_id", "station", "month", "year", "value", "filled")
+
+
+# ---- daily extremes ----------------------------------------------------------------
+
+FROST_POINT_F = 32.0
+
+
+def daily_extremes(observations: DataFrame, indicator: str = "temperature_fahrenheit") -> DataFrame:
+    """Least and greatest reading per station and day, with the number of readings."""
+    values = stats.indicator_values(observations, indicator, keys=("station", "year", "month", "day"))
+    return values.groupBy("station", "year", "month", "day").agg(
+        F.count("value").alias("readings"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+
+
+def station_daily_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily minimum and maximum temperature per station, from all stored rows."""
+    return daily_extremes(tables.observations(spark, base_dir)).select(
+        "station", "year", "month", "day", "readings", "low", "high"
+    )
+
+
+def frost_days(spark: SparkSession, base_dir: str, threshold: float = FROST_POINT_F) -> DataFrame:
+    """Per station and year: days with a temperature reading, and days whose low is below freezing."""
+    daily = daily_extremes(tables.observations(spark, base_dir))
+    return daily.groupBy("station", "year").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count(F.when(F.col("low") < threshold, 1)).alias("frost_days"),
+        F.min("low").alias("lowest"),
+    )

@@ -212,3 +212,15 @@ WITH {NEAREST}, matrix AS ({MONTH_YEAR_MATRIX_SQL})
 SELECT n.point_id, m.station, m.month, m.year, m.value, m.filled
 FROM nearest n JOIN matrix m ON m.station = n.station
 """
+
+STATION_DAILY_EXTREMES_SQL = """
+SELECT station, year, month, day, count(v) AS readings, min(v) AS low, max(v) AS high
+FROM (SELECT station, year, month, day, CAST(temperature_fahrenheit AS DOUBLE) AS v FROM observations)
+WHERE v IS NOT NULL GROUP BY station, year, month, day
+"""
+
+FROST_DAYS_SQL = f"""
+SELECT station, year, count(*) AS days, count(*) FILTER (WHERE low < 32.0) AS frost_days,
+       min(low) AS lowest
+FROM ({STATION_DAILY_EXTREMES_SQL}) GROUP BY station, year
+"""

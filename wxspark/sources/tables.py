@@ -64,3 +64,14 @@ def feed_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def query_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_query_points(spark, table_path(base_dir, "query_points"))
+
+
+def scan_period(observations: DataFrame, years: tuple[int, int], columns) -> DataFrame:
+    """Rows of an inclusive range of years, projected to ``columns``.
+
+    On a table partitioned by year and month the range prunes partitions; on
+    a flat file it is pushed to the Parquet scan.
+    """
+    from pyspark.sql import functions as F
+
+    return observations.where(F.col("year").between(years[0], years[1])).select(*columns)
