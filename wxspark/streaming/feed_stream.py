@@ -37,7 +37,7 @@ STATION_HOUR_KEY = ["station", *HOUR_KEY]
 MONTH_KEY = ["station", "year", "month"]
 
 
-def feed_line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 16) -> DataFrame:
+def feed_line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 64) -> DataFrame:
     """Raw feed lines as a stream, reading the landing folder in arrival order.
 
     A micro-batch takes up to ``files_per_trigger`` whole delivered files.
