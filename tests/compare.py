@@ -46,7 +46,7 @@ def assert_same(spark_df, con, sql: str, key: list[str], abs_tol: float = 1e-6):
     got = [r.asDict() for r in spark_df.collect()]
     want = [dict(zip(cols, r)) for r in rows]
     missing_cols = [c for c in spark_df.columns if c not in cols]
-    assert not missing_cols, f"columns not in reference: {missing_cols}"
+    assert not missing_cols, f"columns not in the SQL result: {missing_cols}"
 
     def kf(d):
         return tuple(_norm(d[k]) for k in key)
@@ -54,12 +54,12 @@ def assert_same(spark_df, con, sql: str, key: list[str], abs_tol: float = 1e-6):
     g = {kf(d): d for d in got}
     w = {kf(d): d for d in want}
     assert len(g) == len(got), "duplicate keys in result"
-    assert len(w) == len(want), "duplicate keys in reference"
+    assert len(w) == len(want), "duplicate keys in the SQL result"
     only_g = set(g) - set(w)
     only_w = set(w) - set(g)
     assert not only_g and not only_w, (
         f"{len(only_g)} keys only in result, e.g. {sorted(map(str, only_g))[:3]}; "
-        f"{len(only_w)} only in reference, e.g. {sorted(map(str, only_w))[:3]}"
+        f"{len(only_w)} only in the SQL result, e.g. {sorted(map(str, only_w))[:3]}"
     )
     bad = []
     for k, row in g.items():

@@ -148,13 +148,13 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_statement(spark, sf001, name):
     job, sql, key = CASES[name]
     assert_same(job(spark, sf001), duck(sf001), sql, key)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_sql_statement_on_odd_rows(spark, odd, name):
     """The copy of the tables with NULLs, repeated rows and repeated keys."""
     job, sql, key = CASES[name]
     assert_same(job(spark, odd), duck(odd), sql, key)
