@@ -145,7 +145,7 @@ MONTH_YEAR_MATRIX_SQL = f"""
 WITH {_INTERVAL_MONTHLY},
 months AS (SELECT DISTINCT station, month FROM monthly),
 years AS (SELECT DISTINCT station, year FROM monthly)
-SELECT m.station, m.month, y.year, coalesce(d.mean, 0.0) AS value, d.mean IS NULL AS filled
+SELECT m.station, m.month, y.year, coalesce(d.mean, 0.0) AS value, d.mean IS NOT NULL AS filled
 FROM months m JOIN years y ON m.station = y.station
 LEFT JOIN monthly d ON d.station = m.station AND d.month = m.month AND d.year = y.year
 """
@@ -209,7 +209,7 @@ FROM nearest n JOIN report r ON r.station = n.station
 
 POINT_YEAR_MATRIX_SQL = f"""
 WITH {NEAREST}, matrix AS ({MONTH_YEAR_MATRIX_SQL})
-SELECT n.point_id, m.station, m.month, m.year, m.value, m.filled
+SELECT n.point_id, m.station, m.month, m.year, m.value, NOT m.filled AS filled
 FROM nearest n JOIN matrix m ON m.station = n.station
 """
 
