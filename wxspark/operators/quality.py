@@ -11,6 +11,8 @@ from wxspark.schema import INDICATORS, REPORT_COLUMNS
 from wxspark.sources.feed import NULL_MARKER, distinct_lines
 
 STATION_MINUTE = ["station", "year", "month", "day", "hour", "minute"]
+# A line is late when it arrives more than a day (in minutes) after its report time.
+LATE_MINUTES = 1440
 
 
 def distinct_reports(observations: DataFrame) -> DataFrame:
@@ -162,14 +164,12 @@ def station_code_variants(lines: DataFrame, stations: DataFrame) -> DataFrame:
     src = distinct_lines(lines).where(
         F.col("station").isNotNull() & (F.col("station") != NULL_MARKER)
     )
-    normalized = F.upper(F.regexp_replace("station", r"^\s+|\s+$", ""))
     variants = (
         src.groupBy(F.col("station").alias("raw"))
         .agg(F.count(F.lit(1)).alias("lines"))
         .withColumn("normalized", F.upper(F.regexp_replace("raw", r"^\s+|\s+$", "")))
         .where(F.col("normalized") != F.col("raw"))
     )
-    del normalized
     codes = stations.select(F.col("station").alias("normalized"), F.lit(True).alias("_listed")).distinct()
     return variants.join(codes, "normalized", "left").select(
         "raw", "normalized", "lines", F.coalesce("_listed", F.lit(False)).alias("in_catalog")
@@ -226,5 +226,3 @@ def line_delays(parsed: DataFrame, batches: DataFrame) -> DataFrame:
         ),
     )
 
-
-LATE_MINUTES = 1440

@@ -28,16 +28,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/wxspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the session has a checkpoint folder; keep one that is set."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = spark.conf.get("spark.checkpoint.dir", None) or f"{shared_root(spark)}/checkpoints"
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def checkpoint(df, name: str = "stage"):
     """Cut the lineage of ``df`` by writing it once to the shared folder and reading it back.
 
