@@ -117,9 +117,10 @@ def _settle(points: DataFrame, labelled: DataFrame, k: int, features=FEATURES, m
 def fit_k(points: DataFrame, k: int, seed: int = 1, max_iter: int = 300, attempts: int = 5) -> Fit:
     """A valid k-clustering of ``points`` (features ``temperature``, ``dew_point``).
 
-    MLlib k-means gives the start; a few Lloyd rounds confirm (or reach) a
-    fixed point whose centroids are member means. Another seed is tried if a
-    cluster comes out empty.
+    MLlib k-means runs with zero tolerance; a fit that converged with k
+    non-empty clusters is already a fixed point whose centroids are member
+    means, and its training cost is used as is. Otherwise Lloyd rounds settle
+    the labelling, and another seed is tried if a cluster comes out empty.
     """
     t, d = FEATURES
     known_cost = None
