@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from wxspark.llm.arrow_text import binary_rows, gather, plain, text_blocks
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 BUCKETS = 4096
 
 
@@ -46,7 +46,8 @@ def _read_block(block: pa.RecordBatch, text_col: str) -> tuple[int, np.ndarray,
     ends = np.searchsorted(bucket[order], np.arange(BUCKETS), side="right")
     distinct = words.dictionary.take(pa.array(order))
     digest = hashlib.blake2b(codes.tobytes(), digest_size=8)
-    digest.update(pc.binary_join(pa.array([distinct.to_pylist()], pa.list_(pa.string())), " ")[0].as_buffer())
+    for part in distinct.buffers()[1:]:
+        digest.update(part)
     return int.from_bytes(digest.digest(), "little", signed=True), pc.list_value_length(lists).to_numpy(), codes, ends, distinct
 
 
