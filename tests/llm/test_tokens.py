@@ -119,5 +119,5 @@ def test_empty_table(spark, tmp_path):
 def test_long_gaps_only_are_encoded_whole():
     tokenizer = library("byte_bpe_50k.json")
     for text in ["a b", "a  b", "a   b", "a \n b", "a\n  b", "a ", "a  ", " ", "  ", " a", "a   b"]:
-        ids, ends = token_store.encode_texts(pa.array([text, "x"]), tokenizer, ["<|endoftext|>"], 2)
+        ids, ends = token_store.encode_texts(pa.array([text, "x"]), token_store.PieceEncoder(tokenizer), ["<|endoftext|>"], 2)
         assert ids[: ends[0]].tolist() == [*tokenizer.encode(text).ids, 2], repr(text)

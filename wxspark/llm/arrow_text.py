@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
+
+#: Words that are encoded in one call: encodings are far larger than their ids.
+AT_ONCE = 10_000
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], text_col: str, most: int) -> Iterator[pa.RecordBatch]:
@@ -19,6 +25,15 @@ def text_blocks(batches: Iterable[pa.RecordBatch], text_col: str, most: int) ->
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             if end > start:
                 yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # idle workers stay alive
+
+
+def encode_each(tokenizer: Tokenizer, words: list[str], kind: np.dtype) -> Iterator[bytes]:
+    """Each word's token ids as raw integers of ``kind``."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
+    for start in range(0, len(words), AT_ONCE):
+        for encoding in tokenizer.encode_batch_fast(words[start : start + AT_ONCE], add_special_tokens=False):
+            yield array(kind.char, encoding.ids).tobytes()
 
 
 def gather(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from wxspark.llm.arrow_text import binary_rows, gather, plain, text_blocks
+from wxspark.llm.arrow_text import binary_rows, encode_each, gather, plain, text_blocks
 
 BLOCK_BYTES = 16 << 20
 BUCKETS = 4096
@@ -81,15 +81,14 @@ def _block_codes(batches: Iterable[pa.RecordBatch], id_col: str, text_col: str)
 def _encode_words(batches: Iterable[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
     """Ids of each row's words; rows come by bucket, and a word is encoded when its bucket first shows it."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    narrow = np.min_scalar_type(max(tokenizer.get_vocab(with_added_tokens=True).values()))
+    narrow = np.dtype(np.min_scalar_type(max(tokenizer.get_vocab(with_added_tokens=True).values())))
     known: dict[str, bytes] = {}
     last = -1
     for batch in batches:
         rows = [x.split("\n") for x in batch["words"].to_pylist()]
         buckets = batch["bucket"].to_pylist()
         new = list(dict.fromkeys(w for row in rows for w in row if w not in known))
-        for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, narrow).tobytes()
+        known.update(zip(new, encode_each(tokenizer, new, narrow)))
         parts = [[known[w] for w in row] for row in rows]
         counts = [np.fromiter(map(len, row), np.uint32, len(row)) // narrow.itemsize for row in parts]
         yield pa.RecordBatch.from_arrays(

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from wxspark.llm.arrow_text import binary_rows, gather, plain, text_blocks
+from wxspark.llm.arrow_text import binary_rows, encode_each, gather, plain, text_blocks
 
 BLOCK_BYTES = 4 << 20
 #: Ids per group: with 64 of them, a group is as many 64-bit words as an id has bits.
 GROUP = 64
+#: Pieces whose ids a task keeps, under 100 MB.
+REMEMBERED = 500_000
 
 
 def pack(ids: np.ndarray, width: int) -> np.ndarray:
@@ -58,7 +60,23 @@ def unpack(words: np.ndarray, width: int, start: int, end: int) -> np.ndarray:
 _LONG_GAP = r"[\s\x0b\x1c-\x1f\x{85}\pZ] (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|$)"
 
 
-def encode_texts(texts: pa.Array, tokenizer: Tokenizer, special: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+class PieceEncoder:
+    """Encodes pieces of text, each once for as long as it is remembered."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces, as raw 32-bit integers."""
+        new = [x for x in pieces if x not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = {x: self.known[x] for x in pieces if x in self.known}
+        self.known.update(zip(new, encode_each(self.tokenizer, new, np.dtype(np.uint32))))
+        return [self.known[x] for x in pieces]
+
+
+def encode_texts(texts: pa.Array, encoder: PieceEncoder, special: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, each with ``end_id`` after it, and the texts' ends.
 
     Byte-level tokenizers start a token at every space that follows another
@@ -76,23 +94,24 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, special: list[str], end_
     # The first piece of a text has no space before it; texts encoded whole have one piece.
     first = pc.if_else(whole, texts, pieces.dictionary.take(pa.array(codes[starts])))
     codes[starts] = len(pieces.dictionary) + np.arange(len(texts))
-    distinct = [" " + x for x in pieces.dictionary.to_pylist()] + first.to_pylist()
-    encoded = [x.ids for x in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
-    encoded.append([end_id])
-    codes = np.insert(codes, starts + lengths, len(distinct))
-    offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))])
-    values = np.fromiter((i for ids in encoded for i in ids), np.uint32, offsets[-1])
+    encoded = encoder.encode([" " + x for x in pieces.dictionary.to_pylist()])
+    encoded += encode_each(encoder.tokenizer, first.to_pylist(), np.dtype(np.uint32))
+    encoded.append(np.uint32(end_id).tobytes())
+    codes = np.insert(codes, starts + lengths, len(encoded) - 1)
+    offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)])
+    values = np.frombuffer(b"".join(encoded), np.uint32)
     flat, ends = gather(values, offsets, codes)
     return flat, ends[np.cumsum(lengths + 1, dtype=np.int64) - 1]
 
 
 def _pack_blocks(batches: Iterable[pa.RecordBatch], id_col: str, text_col: str, tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    encoder = PieceEncoder(tokenizer)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     width = max(end_id, *tokenizer.get_vocab(with_added_tokens=True).values()).bit_length()
     part, before = TaskContext.get().partitionId(), 0
     for block in text_blocks(batches, text_col, BLOCK_BYTES):
-        ids, ends = encode_texts(pc.fill_null(block[text_col], ""), tokenizer, special, end_id)
+        ids, ends = encode_texts(pc.fill_null(block[text_col], ""), encoder, special, end_id)
         docs = block[id_col]
         whole = pa.array([0, len(docs)], pa.int32())
         yield pa.RecordBatch.from_arrays(
