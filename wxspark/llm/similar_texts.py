@@ -8,7 +8,7 @@ ninth of their joint size at most; with more groups in use than that, they
 share at least one, and a join on the groups' values finds them. Groups are
 cut to the size of the sets: one grouping for each doubling of size.
 
-A sketch of 256 parity bits, of which each shingle turns one, then bounds the
+A sketch of 512 parity bits, of which each shingle turns one, then bounds the
 difference of a pair from below, and the pairs left are compared in full.
 
 Within a group value that many texts share, each text is first compared with
@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from pyspark.sql.window import Window
@@ -36,7 +36,7 @@ WORDS = 5
 BLOCK_BYTES = 2 << 20
 #: Sets smaller than this use each shingle as a group of its own.
 SMALL = 64
-SKETCH_BITS = 256
+SKETCH_BITS = 512
 #: Up to so many 8-byte ids are sent to every task.
 IDS_SENT = 1_000_000
 
@@ -199,13 +199,15 @@ def components(edges: DataFrame) -> DataFrame:
         labels = moved.select("node", F.col("new").alias("component"))
 
 
-def _likely(pairs: DataFrame, info: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` whose sizes and sketches allow the similarity."""
-    for side in ("a", "b"):
-        pairs = pairs.join(info.select(F.col("node").alias(side), F.col("n").alias(f"{side}_n"), F.col("bits").alias(f"{side}_bits")), side)
+def _described(rows: DataFrame, info: DataFrame, side: str) -> DataFrame:
+    """``rows`` with the size and sketch of the set in column ``side``."""
+    return rows.join(info.select(F.col("node").alias(side), F.col("n").alias(f"{side}_n"), F.col("bits").alias(f"{side}_bits")), side)
+
+
+def _may_be_similar() -> Column:
+    """Whether the sizes and sketches of the sets ``a`` and ``b`` allow the similarity."""
     apart = F.expr("aggregate(zip_with(a_bits, b_bits, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
-    near = (4 * F.greatest("a_n", "b_n") <= 5 * F.least("a_n", "b_n")) & (9 * apart <= F.col("a_n") + F.col("b_n"))
-    return pairs.where(near).select("a", "b")
+    return (4 * F.greatest("a_n", "b_n") <= 5 * F.least("a_n", "b_n")) & (9 * apart <= F.col("a_n") + F.col("b_n"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, info: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -242,21 +244,24 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     shared = checkpoint(shared.where("first != last").select("key", "node", "first").distinct(), "shared-groups")
 
     # First every text with one of each group, then texts of different components.
-    stars = checkpoint(_likely(shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), info), "stars")
+    stars = shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    stars = checkpoint(_described(_described(stars, info, "a"), info, "b").where(_may_be_similar()).select("a", "b"), "stars")
     links = checkpoint(_verified(stars, slim, info, id_col, text_col), "links")
     parts = components(links)
     placed = shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     heads = placed.where("node = first").select("key", F.col("component").alias("head")).distinct()
     placed = checkpoint(placed.join(heads, "key").select("key", "node", "component", "head"), "placed-groups")
-    apart = placed.where("component != head").select("key", F.col("node").alias("a"), F.col("component").alias("a_part"))
-    others = placed.select("key", F.col("node").alias("b"), F.col("component").alias("b_part"), (F.col("component") == F.col("head")).alias("in_head"))
+    apart = _described(placed.where("component != head").select("key", F.col("node").alias("a"), F.col("component").alias("a_part")), info, "a")
+    # The sketches go along, as passages that many texts quote make many pairs that are unlike otherwise.
+    others = placed.join(apart.select("key").distinct(), "key", "left_semi").select("key", F.col("node").alias("b"), F.col("component").alias("b_part"), (F.col("component") == F.col("head")).alias("in_head"))
+    others = _described(others, info, "b")
     crossing = (
         apart.join(others, "key")
-        .where((F.col("a_part") != F.col("b_part")) & (F.col("in_head") | (F.col("a") < F.col("b"))))
+        .where((F.col("a_part") != F.col("b_part")) & (F.col("in_head") | (F.col("a") < F.col("b"))) & _may_be_similar())
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    fresh = _likely(crossing, info).join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    fresh = crossing.join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     more = checkpoint(_verified(fresh, slim, info, id_col, text_col), "links")
     if not more.isEmpty():
         parts = components(links.unionByName(more))
