@@ -37,6 +37,8 @@ BLOCK_BYTES = 2 << 20
 #: Sets smaller than this use each shingle as a group of its own.
 SMALL = 64
 SKETCH_BITS = 512
+#: A finer sketch sorts out most pairs just below the threshold before whole sets are moved.
+FINE_BITS = 2048
 #: Up to so many 8-byte ids are sent to every task.
 IDS_SENT = 1_000_000
 
@@ -103,9 +105,9 @@ def set_name(shingles: np.ndarray) -> int:
     return int((_mix(shingles ^ _FACTORS[0]).sum() + np.uint64(len(shingles))).astype(np.int64)) if len(shingles) else 0
 
 
-def sketch(shingles: np.ndarray) -> list[int]:
+def sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> list[int]:
     """The parity bits: bit i tells whether an odd number of shingles falls on it."""
-    odd = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -166,7 +168,13 @@ def _set_rows(batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa.R
     for block in text_blocks(batches, text_col, BLOCK_BYTES):
         sets = list(shingle_sets(block[text_col]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([set_name(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"]
+            [
+                pa.array([set_name(s) for s in sets], pa.int64()),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([sketch(s, FINE_BITS) for s in sets], pa.list_(pa.int64())),
+                pa.array([s.tobytes() for s in sets], pa.binary()),
+            ],
+            ["node", "n", "bits", "shingles"],
         )
 
 
@@ -218,7 +226,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, info: DataFrame, id_col: str, t
     if ids.count() <= IDS_SENT:
         ids = F.broadcast(ids)
     texts = docs.select(id_col, text_col).join(ids, docs[id_col].eqNullSafe(F.col("_s_id")), "left_semi").select(text_col)
-    sets = checkpoint(texts.mapInArrow(lambda it: _set_rows(it, text_col), "node long, shingles binary").dropDuplicates(["node"]), "pair-sets")
+    sets = checkpoint(texts.mapInArrow(lambda it: _set_rows(it, text_col), "node long, n long, bits array<bigint>, shingles binary").dropDuplicates(["node"]), "pair-sets")
+    pairs = checkpoint(_described(_described(pairs, sets, "a"), sets, "b").where(_may_be_similar()).select("a", "b"), "near-pairs")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
     return pairs.mapInArrow(_compare, "a long, b long")
