@@ -24,7 +24,8 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
 
     Differences are taken in degrees before conversion, so two points placed
     symmetrically about a query point get bit-identical distances and ties
-    stay ties.
+    stay ties. Rounding can lift the term of opposite points above 1, so it is
+    held there.
     """
     lat1, lon1, lat2, lon2 = (_col(c).cast("double") for c in (lat1, lon1, lat2, lon2))
     dlat = F.radians(lat2 - lat1)
@@ -32,7 +33,7 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
         F.sin(dlon / 2), 2
     )
-    return F.lit(2 * radius_km) * F.asin(F.sqrt(a))
+    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
 def unit_vector(lat, lon) -> tuple[Column, Column, Column]:

@@ -34,13 +34,17 @@ NULL_MARKER = "null"
 _FLOAT_COLUMNS = {name for name, dtype in REPORT_FIELDS if dtype.typeName() == "float"}
 
 
-def read_feed_csv(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str | list[str], batch_id: int = 1) -> DataFrame:
     """Read delivered CSV files with a header, every field as text.
 
     Columns are bound by header name, not position, so a file with reordered
     columns still loads; every field is read as a string (no inference) and
-    the result has the declared all-text feed schema. ``line_no`` numbers
-    data lines from 1 in file order.
+    the result has the declared all-text feed schema. Each file is a delivery:
+    files get ``batch_id``, ``batch_id`` + 1, ... in the order of their paths.
+    ``line_no`` numbers a file's data lines from 1.
+
+    Tasks read parts of files. A line's number is its place in its part plus
+    the lines of the file's earlier parts, so no file goes through one task.
     """
     from pyspark.sql import Window
 
@@ -48,16 +52,21 @@ def read_feed_csv(spark: SparkSession, path: str, batch_id: int | None = None) -
     missing = [f for f in FEED_CSV_SCHEMA.fieldNames() if f not in raw.columns]
     if missing:
         raise ValueError(f"feed file lacks fields {missing}")
-    df = raw.select(
+    lines = raw.select(
         *[F.col(f).cast("string").alias(f) for f in FEED_CSV_SCHEMA.fieldNames()],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
+    ).withColumn("_place", F.monotonically_increasing_id())
+    parts = lines.groupBy("_file", "_start").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_start")) - F.col("_lines")
+    parts = parts.select(
+        "_file",
+        "_start",
+        (earlier - F.col("_first") + 1).alias("_shift"),
+        (F.dense_rank().over(Window.orderBy("_file")) + batch_id - 1).cast("long").alias("batch_id"),
     )
-    w = Window.partitionBy("_file").orderBy("_start", F.monotonically_increasing_id())
-    df = df.withColumn("line_no", F.row_number().over(w).cast("int"))
-    if batch_id is not None:
-        df = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    return df.drop("_file", "_start")
+    numbered = lines.join(parts, ["_file", "_start"])
+    return numbered.select(*FEED_CSV_SCHEMA.fieldNames(), (F.col("_place") + F.col("_shift")).cast("int").alias("line_no"), "batch_id")
 
 
 def null_marker(c: str) -> Column:

@@ -1,9 +1,10 @@
 """Structured Streaming over delivered feed files.
 
 A landing folder receives one Parquet file (or folder of files) per delivered
-batch, in delivery order; the stream reads it a bounded number of whole
-files per trigger, so every micro-batch holds whole deliveries and a line
-read twice is repeated inside one micro-batch.
+batch, in delivery order; the stream reads a bounded number of files per
+trigger, whatever their time stamps. A delivery of many files can span
+triggers, so every result counts a line, (batch_id, line_no), once over all of
+them.
 
 Results are kept exactly once across restarts:
 
@@ -11,9 +12,9 @@ Results are kept exactly once across restarts:
   the query's checkpoint; each micro-batch's updated keys go to a changelog
   table under ``epoch=<id>``, rewritten whole if the epoch is replayed, and
   the current table is the newest changelog row per key;
-* additive results (monthly statistics, late lines per delivery) write
-  per-epoch partial aggregates to an epoch partition the same way and are
-  reduced on read;
+* monthly statistics and late lines write their few columns of each line to
+  an epoch partition the same way, and are reduced on read, where copies of a
+  line are dropped;
 * the station-minute merge applies each micro-batch as an idempotent keyed
   upsert, so a replayed epoch changes nothing.
 
@@ -40,11 +41,14 @@ MONTH_KEY = ["station", "year", "month"]
 def feed_line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 64) -> DataFrame:
     """Raw feed lines as a stream, reading the landing folder in arrival order.
 
-    A micro-batch takes up to ``files_per_trigger`` whole delivered files.
+    A micro-batch takes up to ``files_per_trigger`` files. Files count however
+    old their time stamps are; by default Spark skips those a week older than
+    the newest.
     """
     return (
         spark.readStream.schema(FEED_LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", "36500d")
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
@@ -171,67 +175,55 @@ def read_snapshot_coverage(spark: SparkSession, out: str) -> DataFrame:
     return read_changelog(spark, out, HOUR_KEY, COVERAGE_COLUMNS)
 
 
-# ---- additive results (per-epoch partial aggregates) --------------------------------
+# ---- results reduced on read (narrow lines per epoch) --------------------------------
+
+LINE_KEY = ["batch_id", "line_no"]
 
 
 def monthly_stats_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
-    """Keep per station-month partial sums of temperature; late lines count in their month."""
-
-    def partials(batch: DataFrame, epoch_id: int) -> None:
-        parsed = feed.parse_lines(batch)
-        v = F.col("temperature_fahrenheit").cast("double")
-        part = (
-            parsed.where(v.isNotNull())
-            .groupBy(*MONTH_KEY)
-            .agg(
-                F.count(v).alias("n"),
-                F.sum(v).alias("s"),
-                F.sum(v * v).alias("ss"),
-                F.min(v).alias("lo"),
-                F.max(v).alias("hi"),
-            )
-        )
-        _write_epoch(part, out, epoch_id)
+    """Keep the temperature readings of every station-month; late lines count in their month."""
+
+    def readings(batch: DataFrame, epoch_id: int) -> None:
+        value = F.col("temperature_fahrenheit").cast("double").alias("value")
+        _write_epoch(feed.parse_lines(batch).select(*MONTH_KEY, *LINE_KEY, value).where("value is not null"), out, epoch_id)
 
-    _run(feed_line_stream(spark, landing).writeStream.foreachBatch(partials), checkpoint, "monthly_stats")
+    _run(feed_line_stream(spark, landing).writeStream.foreachBatch(readings), checkpoint, "monthly_stats")
 
 
 def read_monthly_stats(spark: SparkSession, out: str) -> DataFrame:
-    """Current monthly statistics: the epochs' partial sums combined."""
-    p = spark.read.parquet(out).groupBy(*MONTH_KEY).agg(
-        F.sum("n").alias("n"),
-        F.sum("s").alias("s"),
-        F.sum("ss").alias("ss"),
-        F.min("lo").alias("min"),
-        F.max("hi").alias("max"),
+    """Current monthly statistics of the readings, each line counted once."""
+    return (
+        spark.read.parquet(out)
+        .dropDuplicates(LINE_KEY)
+        .groupBy(*MONTH_KEY)
+        .agg(
+            F.count("value").alias("n"),
+            F.avg("value").alias("mean"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.stddev_pop("value").alias("std"),
+        )
     )
-    mean = F.col("s") / F.col("n")
-    var = F.greatest(F.col("ss") / F.col("n") - mean * mean, F.lit(0.0))
-    return p.select(*MONTH_KEY, "n", mean.alias("mean"), "min", "max", F.sqrt(var).alias("std"))
 
 
 def late_reports_stream(spark: SparkSession, landing: str, batches: DataFrame, out: str, checkpoint: str) -> None:
-    """Per delivery: kept lines, lines more than a day late, and the greatest delay."""
+    """Keep the delay of every kept line."""
 
-    def per_delivery(batch: DataFrame, epoch_id: int) -> None:
-        delays = quality.line_delays(feed.parse_lines(batch), batches)
-        part = delays.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count(F.when(F.col("delay_minutes") > quality.LATE_MINUTES, 1)).alias("late_lines"),
-            F.max("delay_minutes").alias("max_delay_minutes"),
-        )
-        _write_epoch(part, out, epoch_id)
+    def delays(batch: DataFrame, epoch_id: int) -> None:
+        _write_epoch(quality.line_delays(feed.parse_lines(batch), batches).select(*LINE_KEY, "delay_minutes"), out, epoch_id)
 
-    _run(feed_line_stream(spark, landing).writeStream.foreachBatch(per_delivery), checkpoint, "late_reports")
+    _run(feed_line_stream(spark, landing).writeStream.foreachBatch(delays), checkpoint, "late_reports")
 
 
 def read_late_reports(spark: SparkSession, out: str) -> DataFrame:
+    """Per delivery: kept lines, lines more than a day late, and the greatest delay."""
     return (
         spark.read.parquet(out)
+        .dropDuplicates(LINE_KEY)
         .groupBy("batch_id")
         .agg(
-            F.sum("lines").cast("long").alias("lines"),
-            F.sum("late_lines").cast("long").alias("late_lines"),
-            F.max("max_delay_minutes").cast("long").alias("max_delay_minutes"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("delay_minutes") > quality.LATE_MINUTES).alias("late_lines"),
+            F.max("delay_minutes").cast("long").alias("max_delay_minutes"),
         )
     )
