@@ -164,18 +164,19 @@ def _group_rows(batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["key", "node"])
 
 
+def _fine_rows(batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, text_col, BLOCK_BYTES):
+        sets = list(shingle_sets(block[text_col]))
+        columns = [[set_name(s) for s in sets], [len(s) for s in sets], [sketch(s, FINE_BITS) for s in sets]]
+        kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["node", "n", "bits"])
+
+
 def _set_rows(batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, text_col, BLOCK_BYTES):
         sets = list(shingle_sets(block[text_col]))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([set_name(s) for s in sets], pa.int64()),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([sketch(s, FINE_BITS) for s in sets], pa.list_(pa.int64())),
-                pa.array([s.tobytes() for s in sets], pa.binary()),
-            ],
-            ["node", "n", "bits", "shingles"],
-        )
+        columns = [pa.array([set_name(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "shingles"])
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,19 +219,26 @@ def _may_be_similar() -> Column:
     return (4 * F.greatest("a_n", "b_n") <= 5 * F.least("a_n", "b_n")) & (9 * apart <= F.col("a_n") + F.col("b_n"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, info: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The pairs that are similar indeed, from the whole texts of one document for each set."""
-    pairs = checkpoint(pairs, "pairs")
+def _texts_of(pairs: DataFrame, docs: DataFrame, info: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The text of one document for each set in ``pairs``."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = checkpoint(info.join(asked, "node").select(F.col("doc").alias("_s_id")), "pair-texts")
     if ids.count() <= IDS_SENT:
         ids = F.broadcast(ids)
-    texts = docs.select(id_col, text_col).join(ids, docs[id_col].eqNullSafe(F.col("_s_id")), "left_semi").select(text_col)
-    sets = checkpoint(texts.mapInArrow(lambda it: _set_rows(it, text_col), "node long, n long, bits array<bigint>, shingles binary").dropDuplicates(["node"]), "pair-sets")
-    pairs = checkpoint(_described(_described(pairs, sets, "a"), sets, "b").where(_may_be_similar()).select("a", "b"), "near-pairs")
+    return docs.select(id_col, text_col).join(ids, docs[id_col].eqNullSafe(F.col("_s_id")), "left_semi").select(text_col)
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, info: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The pairs that are similar indeed, from whole texts; a finer sketch first saves moving most sets."""
+    pairs = checkpoint(pairs, "pairs")
+    fine = _texts_of(pairs, docs, info, id_col, text_col).mapInArrow(lambda it: _fine_rows(it, text_col), "node long, n long, bits array<bigint>")
+    fine = checkpoint(fine.dropDuplicates(["node"]), "fine-sketches")
+    near = checkpoint(_described(_described(pairs, fine, "a"), fine, "b").where(_may_be_similar()).select("a", "b"), "near-pairs")
+    sets = _texts_of(near, docs, info, id_col, text_col).mapInArrow(lambda it: _set_rows(it, text_col), "node long, shingles binary")
+    sets = sets.dropDuplicates(["node"])
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-    return pairs.mapInArrow(_compare, "a long, b long")
+        near = near.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
+    return near.mapInArrow(_compare, "a long, b long")
 
 
 def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from wxspark.llm.arrow_text import text_blocks
 
 #: Labelled rows of each class that the machine is fitted on, at most.
-SAMPLED = 4_000
+SAMPLED = 1_000
 #: Landmark words of each class.
 LANDMARKS = 128
 ROUNDS = 6
@@ -55,14 +55,14 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                 continue
             inside = np.flatnonzero(word[:last] == word[first + second :])
             a, b, c = letters[inside], letters[inside + first], letters[inside + first + second]
-            numbers.append(((a * 1_000_003 + b) * 998_244_353 + c * 7_919) % 2_147_483_647 % FEATURES)
-            weights.append(np.full(len(inside), GAP_PRICE ** (first + second - 2)))
-            owners.append(word[inside])
+            numbers.append((((a * 1_000_003 + b) * 998_244_353 + c * 7_919) % 2_147_483_647 % FEATURES).astype(np.int32))
+            weights.append(np.full(len(inside), GAP_PRICE ** (first + second - 2), np.float32))
+            owners.append(word[inside].astype(np.int32))
     if not numbers:
         return np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
     number, weight, owner = map(np.concatenate, (numbers, weights, owners))
     size = np.sqrt(np.bincount(owner, weight**2, minlength=len(words)))
-    return number, weight / size[owner], owner
+    return number, weight / size.astype(np.float32)[owner], owner
 
 
 def words_of(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -176,7 +176,7 @@ def _with_extra_letter(word: str) -> str:
 
 def _feature_rows(words: list[str]) -> np.ndarray:
     number, weight, owner = subsequences(words)
-    rows = np.zeros((len(words), FEATURES))
+    rows = np.zeros((len(words), FEATURES), np.float32)
     np.add.at(rows, (owner, number), weight)
     return rows
 
