@@ -44,5 +44,5 @@ def test_held_out_documents(spark, sf001):
 def test_rows_without_texts_or_labels(spark, model):
     rows = spark.createDataFrame([(1, None, 0.5), (1, None, 0.5), (2, "gromblik", 0.5)], "doc_id long, text string, toxicity double")
     assert sorted(r.toxicity > 0.5 for r in toxicity.score(rows, model).collect()) == [False, False, True]
-    empty = toxicity.fit(rows.limit(0).withColumn("toxic", F.lit(1)))
+    empty = toxicity.fit(rows, rows.limit(0).withColumn("toxic", F.lit(1)))
     assert all(r.toxicity < 0.5 for r in toxicity.score(rows, empty).collect())

@@ -148,10 +148,5 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from labelled ones outside the held-out fifth."""
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
     docs = table(spark, base_dir, "documents").select("doc_id", "text", held_out)
-    scored = toxicity.score(docs, toxicity_model(docs.where("not held_out"), table(spark, base_dir, "labels")))
+    scored = toxicity.score(docs, toxicity.fit(docs.where("not held_out"), table(spark, base_dir, "labels")))
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
-
-
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
-    """A model fitted on the labelled rows of ``docs``."""
-    return toxicity.fit(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wxspark.llm.arrow_text import text_blocks
+from wxspark.llm.tables import checkpoint
 
 #: Labelled rows of each class that the machine is fitted on, at most.
 SAMPLED = 1_000
@@ -187,17 +188,24 @@ def _kernel(words: list[str], marks: np.ndarray) -> np.ndarray:
     return np.column_stack([np.bincount(owner, mark[number] * weight, minlength=len(words)) for mark in marks])
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sampled: int = SAMPLED) -> Model:
-    """Fit on up to ``sampled`` random rows of each label (0 and 1); rows without a label are left out.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sampled: int = SAMPLED) -> Model:
+    """Fit on up to ``sampled`` random documents of each label (0 and 1) that ``labels`` gives by ``id_col``.
 
-    Without any labelled row, all texts score alike and near 0.
+    Rows without such a label are left out. The documents are picked by id, so
+    that no text is shuffled. Without any labelled document, all texts score
+    alike and near 0.
     """
-    rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    known = labels.select(id_col, F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    known = checkpoint(known.join(docs.select(id_col), id_col, "left_semi"), "labelled")
+    counts = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return Model(np.zeros(FEATURES, np.float32), 0.0, -3.0)
     total = sum(counts.values())
-    parts = [rows.where(F.col("label") == i).orderBy(F.xxhash64("text"), "text").limit(sampled).toArrow() for i in sorted(counts)]
+    parts = []
+    for label in sorted(counts):
+        picked = known.where(F.col("label") == label).orderBy(F.xxhash64(id_col), id_col).limit(sampled)
+        texts = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(picked), id_col)
+        parts.append(texts.select("text", "label").toArrow())
     sample = pa.concat_tables(parts).combine_chunks()
     return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), (counts.get(0, 0) / total, counts.get(1, 0) / total))
 
