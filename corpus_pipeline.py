@@ -19,7 +19,7 @@ MIX_SHARE = 0.8
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    model = queries.toxicity_model(docs, table(spark, base_dir, "labels"))
+    model = toxicity.fit(docs, table(spark, base_dir, "labels"))
     return toxicity.score(docs, model, score_col="_toxicity").where("_toxicity < 0.5").select(docs.columns)
 
 
