@@ -1,20 +1,22 @@
 """License notices found by ordered signature rules.
 
 A text is first reduced to its lower-case words. Keywords then gate the
-rules: a rule's pattern runs only over texts that hold its keyword. Where
+rules in two steps: texts without any keyword are left at once, and a rule's
+pattern runs only over texts that hold its own. Where
 detections overlap, the more specific rule wins: one that lies inside the
 words of a detection of higher priority is dropped.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxspark.llm.spans import match_spans
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Phrases whose every place counts, with the labels they give.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -31,7 +33,7 @@ FAMILIES = [
     ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e", ["1", "3", "3 0"]),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e", ["1 1", "1 2", "1 3"]),
     ("mpl", "mozilla", r"mozilla public licen[sc]e", ["1 0", "1 1", "2 0"]),
-    ("mpl", "mpl", r"mpl", ["1 0", "1 1", "2 0"]),
+    ("mpl", " mpl ", r"mpl", ["1 0", "1 1", "2 0"]),
     ("epl", "eclipse", r"eclipse public licen[sc]e", ["1 0", "2 0"]),
     ("eupl", "european union", r"european union public licen[sc]e", ["1 0", "1 1", "1 2"]),
     ("cddl", "common development", r"common development and distribution licen[sc]e", ["1 0", "1 1"]),
@@ -58,9 +60,9 @@ VERSION_FORMS = [r" {v}", r" v ?{v}", r" version {v}"]
 #: Wordings that stand for a license without naming it: label, keyword, pattern, confidence.
 WORDINGS = [
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy", 0.95),
-    ("mit", "mit", r"(?:released|licensed|distributed|available) under (?:the )?(?:terms of the )?mit(?: licen[sc]e)?", 0.95),
+    ("mit", " mit ", r"(?:released|licensed|distributed|available) under (?:the )?(?:terms of the )?mit(?: licen[sc]e)?", 0.95),
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose", 0.95),
-    ("isc", "isc", r"isc licen[sc]e", 0.9),
+    ("isc", " isc ", r"isc licen[sc]e", 0.9),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification", 0.95),
     ("bsd", "bsd", r"(?:[234] clause |new |modified |simplified )?bsd(?: [234] clause)?(?: style)? licen[sc]e", 0.9),
     ("apache", "apache", r"licensed under the apache licen[sc]e", 0.95),
@@ -70,7 +72,7 @@ WORDINGS = [
     ("unlicense", "unlicense", r"(?:the )?unlicense", 0.8),
     ("public-domain", "public domain", r"(?:released into|placed in|dedicated to) the public domain", 0.85),
     ("cc0", "creative commons", r"creative commons zero", 0.9),
-    ("zlib", "as is", r"this software is provided as is without any express or implied warranty", 0.85),
+    ("zlib", "implied warranty", r"this software is provided as is without any express or implied warranty", 0.85),
     ("zlib", "zlib", r"zlib licen[sc]e", 0.9),
     ("wtfpl", "wtfpl", r"wtfpl", 0.9),
     ("proprietary", "all rights reserved", r"all rights reserved", 0.5),
@@ -99,13 +101,20 @@ def _sql(x: str) -> str:
     return "r'" + x + "'"
 
 
-def _rule_array() -> str:
-    rows = ", ".join(
-        f"named_struct('label', {_sql(label)}, 'key', {_sql(key)}, 'pattern', {_sql(rf'(?<= ){p}(?= )')}, "
-        f"'rank', {rank}, 'sure', {sure}D)"
-        for rank, (label, key, p, sure) in enumerate(signature_rules())
-    )
-    return f"array({rows})"
+def _rules_by_key() -> str:
+    """SQL for an array with each keyword and the rules that it gates."""
+    keyed: dict[str, list[str]] = {}
+    for rank, (label, key, p, sure) in enumerate(signature_rules()):
+        keyed.setdefault(key, []).append(
+            f"named_struct('label', {_sql(label)}, 'pattern', {_sql(rf'(?<= ){p}(?= )')}, 'rank', {rank}, 'sure', {sure}D)"
+        )
+    return "array({})".format(", ".join(f"named_struct('key', '{k}', 'rules', array({', '.join(rules)}))" for k, rules in keyed.items()))
+
+
+def gate_words() -> list[str]:
+    """Words of which every notice holds one: ``licen`` where a rule's pattern needs it, else the rule's keyword."""
+    must = {"licen" if "licen[sc]e" in re.sub(r"\(\?:[^)]*\)\?", "", p) else key for _, key, p, _ in signature_rules()}
+    return sorted(k for k in must if not any(o != k and o in k for o in must))
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -119,16 +128,16 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     own = {"n_words", "phrase_places", "notices", text_col}
     kept = [c for c in docs.columns if c not in own and not c.startswith("_l_")]
-    keys = sorted({key.split()[0] for _, key, _, _ in signature_rules()} | {"license"})
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    counted = docs.select(*kept, F.array_remove(F.split(text, NOT_WORD), "").alias("_l_words"), F.lower(text).alias("_l_low"))
-    gate = " or ".join(f"contains(_l_low, '{k}')" for k in keys if not any(o != k and o in k for o in keys))
-    # Only texts with a keyword keep their words; for others the line is empty.
-    lines = counted.select(
+    words = F.trim(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), NOT_WORD, " "))
+    # Lower-casing other letters than A-Z too neither adds nor hides a word of the phrases.
+    lines = docs.select(*kept, F.concat(F.lit(" "), F.lower(words), F.lit(" ")).alias("_l_line"))
+    gate = " or ".join(f"contains(_l_line, '{k}')" for k in gate_words())
+    # Only texts with a keyword keep their words; for others the text is empty.
+    lines = lines.select(
         *kept,
-        F.size("_l_words").cast("long").alias("n_words"),
-        F.expr(f"if({gate}, concat(' ', array_join(_l_words, ' '), ' '), '')").alias("_l_line"),
-    ).withColumn("_l_text", F.translate("_l_line", UPPER, LOWER))
+        F.expr("if(_l_line = '  ', 0L, cast(octet_length(_l_line) - octet_length(replace(_l_line, ' ', '')) - 1 as bigint))").alias("n_words"),
+        F.expr(f"if({gate}, _l_line, '')").alias("_l_text"),
+    )
     word_at = "cast(length(substring(_l_text, 1, {at})) - length(replace(substring(_l_text, 1, {at}), ' ', '')) - 1 as bigint)"
     places = []
     for phrase, label in PHRASES.items():
@@ -139,7 +148,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
         )
     found = f"""
         if(_l_text = '', cast(array() as array<struct<s:int,e:int,label:string,rank:int,sure:double>>),
-           flatten(transform(filter({_rule_array()}, r -> contains(_l_text, r.key)),
+           flatten(transform(flatten(transform(filter({_rules_by_key()}, k -> contains(_l_text, k.key)), k -> k.rules)),
                r -> transform({match_spans("_l_text", "r.pattern")},
                    x -> named_struct('s', x.s, 'e', x.e, 'label', r.label, 'rank', r.rank, 'sure', r.sure)))))
     """
