@@ -48,7 +48,7 @@ def test_hourly_median_is_a_blended_value_of_the_right_rank(spark, sf001):
         assert _rank_ok(vals, r["median"], 0.5)
 
 
-def test_daily_station_count_within_five_percent(spark, sf001):
+def test_daily_station_count_is_exact(spark, sf001):
     exact = {
         (y, m, d): (s, n)
         for y, m, d, s, n in duck(sf001)
@@ -60,7 +60,7 @@ def test_daily_station_count_within_five_percent(spark, sf001):
     for r in got:
         s, n = exact[(r["year"], r["month"], r["day"])]
         assert r["reports"] == n
-        assert abs(r["stations"] - s) <= 0.05 * s
+        assert r["stations"] == s
 
 
 @pytest.fixture(scope="module")

@@ -109,18 +109,44 @@ def test_applying_the_feed_twice_equals_once(spark, sf0001):
 
 def test_station_partitions_keep_codes_exactly(spark):
     folder = tempfile.mkdtemp(prefix="wxspark-codes-")
-    # Station codes as a damaged feed may deliver them: lower case, trailing space, digits.
+    # Station codes as a damaged feed may deliver them: lower case, trailing space, digits, empty.
     lines = feed_lines(spark, [
         (1, 1, "xaab", "2015-01-01 00:20", "24", "60", "1", "null"),
         (1, 2, "XAAB ", "2015-01-01 00:20", "24", "60", "2", "null"),
         (1, 3, "0123", "2015-01-01 00:20", "24", "60", "3", "null"),
+        (1, 4, "", "2015-01-01 00:20", "24", "60", "4", "null"),
     ])
     rows = ingest.load_feed(lines, ["station", "longitude", "latitude", "year", "month", "day"])
     from wxspark.sources import store
 
     store.write_station_table(rows, f"{folder}/t")
     back = store.read_table(spark, f"{folder}/t", ingest.LOADED_COLUMNS, ingest.LOADED_SCHEMA)
-    assert sorted(r["station"] for r in back.collect()) == ["0123", "XAAB ", "xaab"]
+    assert sorted(r["station"] for r in back.collect()) == ["", "0123", "XAAB ", "xaab"]
+
+
+def test_merge_replaces_a_day_of_a_station_without_code(spark, sf0001):
+    path = tempfile.mkdtemp(prefix="wxspark-no-code-") + "/t"
+    # Made-up lines with an empty station code; the second replaces the first.
+    lines = [feed_lines(spark, [(b, 1, "", "2015-01-01 00:20", "24", "60", str(b), "null")]) for b in (1, 2)]
+    ingest.create_table(spark, path, tables.observations(spark, sf0001), ingest.StationDayTable)
+    before = ingest.read_merged(spark, path).count()
+    for delivery in lines:
+        ingest.apply_lines(spark, path, feed.parse_lines(delivery), ingest.StationDayTable)
+    merged = ingest.read_merged(spark, path)
+    assert merged.count() == before + 1
+    assert [r["temperature_fahrenheit"] for r in merged.where("station = ''").collect()] == [2.0]
+
+
+def test_merge_restarts_after_a_stop_before_the_base_is_logged(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="wxspark-restart-")
+    source = [read(spark, sf0001) for read in (tables.observations, tables.feed_lines, tables.feed_batches)]
+    ingest.create_table(spark, f"{folder}/stopped", source[0], ingest.StationMinuteTable)
+    results = []
+    for path in (f"{folder}/stopped", f"{folder}/whole"):
+        ingest.resume_merge(spark, path, *source)
+        results.append(ingest.read_merged(spark, path))
+    assert results[0].count() == results[1].count()
+    assert results[0].exceptAll(results[1]).isEmpty()
 
 
 @pytest.mark.parametrize("stop_after", [0, 1, 3])

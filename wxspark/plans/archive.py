@@ -57,15 +57,18 @@ def catalog_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def approx_daily_station_count(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reporting stations per day (HyperLogLog), exact report count."""
+def approx_daily_station_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reporting stations and reports per day.
+
+    A sketch would be off by a whole station on some days with few of them, so
+    stations are counted exactly, from the small table of station-days.
+    """
     return (
         tables.observations(spark, base_dir)
+        .groupBy("year", "month", "day", "station")
+        .agg(F.count(F.lit(1)).alias("reports"))
         .groupBy("year", "month", "day")
-        .agg(
-            F.approx_count_distinct("station", rsd).cast("long").alias("stations"),
-            F.count(F.lit(1)).alias("reports"),
-        )
+        .agg(F.count("station").alias("stations"), F.sum("reports").alias("reports"))
     )
 
 

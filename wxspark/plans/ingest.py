@@ -113,7 +113,7 @@ class StationMinuteTable:
     """The station-minute time table (partitioned by year and month)."""
 
     key = STATION_MINUTE_KEY
-    partitions = ["year", "month"]
+    folders = store.MONTH_FOLDERS
     writer = staticmethod(store.write_time_table)
     rule = staticmethod(last_per_station_minute)
 
@@ -126,7 +126,7 @@ class StationDayTable:
     """The station table keyed by station, position and day (partitioned by station)."""
 
     key = STATION_DAY_KEY
-    partitions = ["station"]
+    folders = store.STATION_FOLDERS
     writer = staticmethod(store.write_station_table)
     rule = staticmethod(last_per_station_day)
 
@@ -136,8 +136,12 @@ class StationDayTable:
 
 
 def create_table(spark: SparkSession, path: str, observations: DataFrame, layout) -> None:
-    """Create a stored table from the archive under the layout's key rule."""
-    layout.writer(archive_rows(observations, layout.rule), path)
+    """Create a stored table from the archive under the layout's key rule.
+
+    A table whose creation was stopped halfway, or before it was logged, can be
+    created again: each of its folders is replaced.
+    """
+    layout.writer(archive_rows(observations, layout.rule), path, "overwrite_dynamic")
 
 
 def apply_lines(spark: SparkSession, path: str, parsed: DataFrame, layout) -> list[tuple]:
@@ -145,7 +149,7 @@ def apply_lines(spark: SparkSession, path: str, parsed: DataFrame, layout) -> li
     updates = feed_rows(layout.feed_filter(parsed))
     # Lines of one delivery may repeat a key; the newest wins before the merge.
     updates = last_per_key(updates, layout.key, store.ORDER)
-    return store.upsert(spark, path, updates, layout.key, layout.partitions, STORED_SCHEMA, layout.writer)
+    return store.upsert(spark, path, updates, layout.key, layout.folders, STORED_SCHEMA, layout.writer)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:

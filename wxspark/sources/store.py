@@ -2,8 +2,9 @@
 
 Two layouts serve the two kinds of question:
 
-* the **station table**, partitioned by station and sorted by time, for
-  reports about one place over time;
+* the **station table**, with a folder for each station and sorted by time,
+  for reports about one place over time; folders are named by a marked copy of
+  the code, so that an empty code stays one;
 * the **time table**, partitioned by year and month and sorted down to the
   minute, for maps of one instant and scans of a period.
 
@@ -22,7 +23,7 @@ an upsert is atomic per partition, not across partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ from wxspark.operators.dedupe import last_per_key
 
 ORDER = ["_rank", "_seq", "_line"]
 TIME_SORT = ["year", "month", "day", "hour", "minute"]
+#: Folder columns of the two layouts, and the SQL that gives a row's value.
+STATION_FOLDERS = {"station_folder": "coalesce(concat('s-', station), 'none')"}
+MONTH_FOLDERS = {"year": "year", "month": "month"}
 
 
 def _writer(df: DataFrame, mode: str):
@@ -40,12 +44,13 @@ def _writer(df: DataFrame, mode: str):
 
 
 def write_station_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` partitioned by station, each partition sorted by time.
+    """Write ``df`` with a folder for each station, each sorted by time.
 
-    ``mode="overwrite_dynamic"`` replaces only the station partitions written.
+    ``mode="overwrite_dynamic"`` replaces only the station folders written.
     """
-    ordered = df.hint("rebalance", "station").sortWithinPartitions("station", *TIME_SORT)
-    _writer(ordered, mode).partitionBy("station").parquet(path)
+    placed = df.withColumns({c: F.expr(value) for c, value in STATION_FOLDERS.items()})
+    ordered = placed.hint("rebalance", *STATION_FOLDERS).sortWithinPartitions(*STATION_FOLDERS, *TIME_SORT)
+    _writer(ordered, mode).partitionBy(*STATION_FOLDERS).parquet(path)
 
 
 def write_time_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -54,7 +59,7 @@ def write_time_table(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     ``mode="overwrite_dynamic"`` replaces only the year-month partitions written.
     """
     ordered = df.hint("rebalance", "year", "month").sortWithinPartitions(*TIME_SORT)
-    _writer(ordered, mode).partitionBy("year", "month").parquet(path)
+    _writer(ordered, mode).partitionBy(*MONTH_FOLDERS).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str], schema=None) -> DataFrame:
@@ -85,26 +90,27 @@ def upsert(
     path: str,
     updates: DataFrame,
     key: Sequence[str],
-    partition_cols: Sequence[str],
+    folders: Mapping[str, str],
     schema,
     writer,
 ) -> list[tuple]:
     """Merge ``updates`` into the table at ``path``, rewriting only touched partitions.
 
-    ``updates`` carries the table's columns including the order columns.
+    ``updates`` carries the table's columns including the order columns;
+    ``folders`` is the layout's ``STATION_FOLDERS`` or ``MONTH_FOLDERS``.
     Returns the touched partition values (small metadata: one tuple per
     partition).
     """
-    touched = [tuple(r) for r in updates.select(*partition_cols).distinct().collect()]
+    touched = [tuple(r) for r in updates.select(*[F.expr(value).alias(c) for c, value in folders.items()]).distinct().collect()]
     if not touched:
         return []
-    if len(partition_cols) == 1:
-        cond = F.col(partition_cols[0]).isin([v[0] for v in touched])
+    if len(folders) == 1:
+        cond = F.col(*folders).isin([v[0] for v in touched])
     else:
         cond = F.lit(False)
         for values in touched:
             part = F.lit(True)
-            for c, v in zip(partition_cols, values):
+            for c, v in zip(folders, values):
                 part = part & (F.col(c) == F.lit(v))
             cond = cond | part
     current = spark.read.schema(schema).parquet(path).where(cond)
