@@ -56,3 +56,26 @@ def test_many_copies_of_one_vector(spark):
     copies = spark.range(60_000).selectExpr("id as vec_id", "array(1f, 2f, cast(id % 3 = 0 as float)) as embedding")
     got = by_query(nearest_vectors.search(copies, copies.where("vec_id = 3"), 4).collect())
     assert got == {3: [(0, 6.0), (6, 6.0), (9, 6.0), (12, 6.0)]}
+
+
+@pytest.mark.parametrize("spread", [0.02, 0.5])
+def test_recall_in_long_lists_of_dense_clusters(spark, monkeypatch, spread):
+    monkeypatch.setattr(nearest_vectors, "FITTED", 36)  # six lists, of thousands each
+    pick = np.random.default_rng(5)
+    centres = pick.normal(size=(3, 64))
+    matrix = centres[np.arange(12_000) % 3] + spread * pick.normal(size=(12_000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(matrix)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = brute(rows, rows[::400], 20)
+    got = by_query(nearest_vectors.search(frame, frame.where("vec_id % 400 = 0"), 20).collect())
+    assert sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want) >= 0.9 * 20 * len(want)
+
+
+def test_ties_among_many_copies_of_a_wide_vector(spark):
+    pick = np.random.default_rng(6)
+    common, others = pick.normal(size=64), pick.normal(size=(3000, 64))
+    rows = [(i, (common if i % 3 else others[i // 3]).tolist()) for i in range(9000)]
+    frame = spark.createDataFrame(rows[::-1], "vec_id long, embedding array<double>")
+    got = by_query(nearest_vectors.search(frame, frame.where("vec_id in (4, 8000)"), 6).collect())
+    assert {q: [i for i, _ in near] for q, near in got.items()} == {4: [1, 2, 5, 7, 8, 10], 8000: [1, 2, 4, 5, 7, 8]}

@@ -3,9 +3,10 @@
 Vectors are turned by a random rotation, which spreads their length evenly
 over the dimensions, and dealt into lists around centres. A query looks
 through its nearest lists. Within a list, vectors lie in blocks of columns:
-after each block a test compares what the rest of a vector could still add,
-as far as chance allows, with the query's worst kept neighbour, and most
-vectors are given up after a few blocks.
+after each block a test compares the most that the rest of a vector could
+still add with the query's worst kept neighbour, and vectors out of hope are
+given up. The test is a strict bound, so that it never loses a neighbour,
+however dense a cluster is.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from pyspark.sql.window import Window
 FITTED = 20_000
 #: Vectors of a list that one task scans together, about; longer lists are split.
 LIST_PART = 20_000
-#: How many standard deviations of the unseen part a vector may still hope for.
-HOPE = 3.0
+#: Pairs of a query and a vector that are measured together, at most (or one query's whole list part).
+TILE = 100_000
+#: Share of pairs still in hope under which they are measured one by one.
+FEW = 0.125
 #: Sample rows that serve as queries when the number of probed lists is chosen, about.
 TRIED = 500
 
@@ -69,34 +72,53 @@ class Index:
         return int(np.quantile(np.take_along_axis(place, lists, axis=1), recall)) + 1
 
 
-def scan_list(queries: np.ndarray, vectors: np.ndarray, k: int, block: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each query, the positions of vectors that may be among its ``k`` largest inner products.
+def scan_list(queries: np.ndarray, vectors: np.ndarray, k: int, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of positions (query, vector) that hold each query's ``k`` largest inner products, ties included.
 
-    The first vectors are measured whole and give a first bar; the others are
-    measured by blocks of columns and dropped when the bar is out of hope.
+    The first vectors are measured whole and give each query a bar. All are
+    then measured by blocks of columns, as offsets from their common centre,
+    and a pair is dropped when the lengths of what is still unseen can't lift
+    it to the bar.
     """
     n, width = vectors.shape
-    start = min(n, 4 * k)
-    cuts = list(range(0, width, block))
-    # Length of what is still unseen, before each block.
-    rest = np.sqrt(np.cumsum((vectors**2)[:, ::-1], axis=1)[:, ::-1][:, cuts])
-    for q, query in enumerate(queries):
-        first = vectors[:start] @ query
-        if n <= start:
-            yield q, np.arange(n)
-            continue
-        bar = np.partition(first, -k)[-k]
-        alive, partial = np.arange(start, n), np.zeros(n - start)
+    start = min(n, max(4 * k, n // 8))
+    cuts = range(0, width, block)
+    centre = vectors.mean(0)
+    offsets = vectors - centre
+    longest = np.sqrt((vectors**2).sum(1).max())
+
+    def unseen(rows: np.ndarray) -> np.ndarray:
+        """Length of what is still unseen of each row, before each block."""
+        return np.sqrt(np.cumsum((rows**2)[:, ::-1], axis=1)[:, ::-1][:, cuts])
+
+    rest = unseen(offsets)
+    step = max(1, TILE // n)
+    for at in range(0, len(queries), step):
+        asked = queries[at : at + step]
+        asked_rest = unseen(asked)
+        bar = np.full(len(asked), -np.inf)
+        if start >= k:
+            bar = np.partition(asked @ vectors[:start].T, start - k, axis=1)[:, start - k]
+        # What the offsets must add, less a margin for rounding.
+        need = bar - asked @ centre - 1e-9 * asked_rest[:, 0] * longest
+        partial, pairs = np.zeros((len(asked), n)), None
         for i, cut in enumerate(cuts):
-            unseen = np.sqrt((query[cut:] ** 2).sum())
-            hope = HOPE / np.sqrt(width - cut) if width - cut > HOPE**2 else 1.0
-            stay = partial + hope * unseen * rest[alive, i] >= bar
-            alive, partial = alive[stay], partial[stay]
-            if not len(alive):
-                break
-            partial = partial + vectors[alive, cut : cut + block] @ query[cut : cut + block]
-        alive = alive[partial >= bar - 1e-9 * abs(bar)]
-        yield q, np.concatenate([np.flatnonzero(first >= bar), alive])
+            columns = slice(cut, cut + block)
+            if pairs is None:
+                stay = partial + asked_rest[:, i, None] * rest[:, i] >= need[:, None]
+                if np.count_nonzero(stay) > FEW * stay.size:
+                    partial += asked[:, columns] @ offsets[:, columns].T
+                    continue
+                pairs, partial = np.nonzero(stay), partial[stay]
+            else:
+                stay = partial + asked_rest[pairs[0], i] * rest[pairs[1], i] >= need[pairs[0]]
+                pairs, partial = (pairs[0][stay], pairs[1][stay]), partial[stay]
+            partial = partial + (asked[pairs[0], columns] * offsets[pairs[1], columns]).sum(1)
+        if pairs is None:
+            q, v = np.nonzero(partial >= need[:, None])
+        else:
+            q, v = (x[partial >= need[pairs[0]]] for x in pairs)
+        yield q + at, v
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
@@ -166,10 +188,14 @@ def search(
         out = [empty]
         # One more than asked, as a query meets itself.
         for q, near in scan_list(index.turn(originals), index.turn(whole), k + 1, block):
-            near = near[ids[near] != asked_ids[q]]
+            other = ids[near] != asked_ids[q]
+            q, near = q[other], near[other]
             scores = (whole[near] * originals[q]).sum(1)
-            best = np.lexsort((ids[near], -scores))[:k]
-            out.append(pa.table({"query_id": np.full(len(best), asked_ids[q]), "vec_id": ids[near][best], "score": scores[best]}))
+            order = np.lexsort((ids[near], -scores, q))
+            q, near, scores = q[order], near[order], scores[order]
+            # Places from 0 among the same query's rows.
+            best = np.arange(len(q)) - np.searchsorted(q, q) < k
+            out.append(pa.table({"query_id": asked_ids[q[best]], "vec_id": ids[near[best]], "score": scores[best]}))
         return pa.concat_tables(out)
 
     found = (
