@@ -15,5 +15,6 @@ def test_stages_follow_each_other(spark, sf001):
     toxic, single, hidden, mixed = sizes[1:]
     assert sizes[0] > toxic > single == hidden > mixed > 0.5 * single
     assert docs.where("text rlike '[a-z]@mail[0-9]'").isEmpty()
+    assert docs.where("text rlike 'token = .[0-9a-f]{40}'").isEmpty()
     ids = corpus_pipeline.run(spark, sf001)
     assert ids.count() == mixed and ids.where("token_ids is null").isEmpty()

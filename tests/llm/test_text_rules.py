@@ -109,6 +109,24 @@ def test_context_patterns_find_unseen_identifiers(spark):
     assert texts[0] == "password=[SECRET] end" and texts[202] is None
 
 
+def test_secrets_of_ordinary_documents_are_hidden(spark, sf001):
+    secret = r'token = "([0-9a-f]{40})"'
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    want = {(r.doc_id, m.start(1), m.end(1)) for r in docs.collect() for m in re.finditer(secret, r.text or "")}
+    found = personal_data.find_personal_data(docs)
+    got = {(r.doc_id, x.s, x.e) for r in found.collect() for x in r.spans if x.kind == "secret"}
+    assert want and want <= got
+    assert personal_data.redact(found).where("text rlike '[0-9a-f]{40}'").isEmpty()
+
+
+def test_known_secrets_teach_other_introducing_words(spark):
+    # Made-up secrets: those after "password" teach the form of a value, that form teaches "badge".
+    digest = [hashlib.md5(str(i).encode()).hexdigest() for i in range(60)]
+    rows = [(i, f"{'password' if i < 30 else 'badge'} = {x} end") for i, x in enumerate(digest)] + [(60, "badge = Zz9-Yy8-Xx7 end")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.text for r in personal_data.redact(found).collect()} == {"password = [SECRET] end", "badge = [SECRET] end"}
+
+
 def test_redaction_of_touching_and_overlapping_spans(spark):
     rows = [(1, "+1 1.2.3.40 é a@b.cd", "x"), (2, "plain", "y")]
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, lang string"))

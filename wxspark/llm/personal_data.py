@@ -49,16 +49,21 @@ FORMATS = [
     ),
 ]
 
-#: Words that introduce secrets, and forms of well-known access keys: values found by them are seeds.
-SEED_CUES = ["password", "passwd", "secret", "api_key", "apikey"]
+#: Words that introduce secrets, also as the end of a longer name, and forms of well-known access keys.
+#: Values found by them are secrets, and the seeds for further patterns.
+SEED_CUE = r"(?i:[a-z0-9_]*(?:password|passwd|pwd|passphrase|secret|token|(?:api|access|secret|private|auth)[_-]?key)[0-9]*)"
 SEED_FORM = r"^(?:AKIA|ASIA)[0-9A-Z]{16}$"
 
+#: What stands between an introducing word and its value, quotes included.
+SIGN = r"[\x22\x27]? ?[=:] ?[\x22\x27]?"
+
 #: A value with a digit after an introducing word, or a run of letters and digits by itself.
 CANDIDATE = (
-    r"(?<![A-Za-z0-9_])(?:[A-Za-z_]{2,32}+ ?[=:] ?\x22?(?=[A-Za-z0-9_+/.-]*[0-9])[A-Za-z0-9_+/.-]{6,}+"
+    rf"(?<![A-Za-z0-9_])(?:{SEED_CUE}{SIGN}(?=[A-Za-z0-9_+/.-]*[0-9])[A-Za-z0-9_+/.-]{{6,}}+"
+    rf"|[A-Za-z_]{{2,32}}+{SIGN}(?=[A-Za-z0-9_+/.-]*[0-9])[A-Za-z0-9_+/.-]{{6,}}+"
     r"|(?=[A-Za-z]*+[0-9]++[A-Za-z]++[0-9])[A-Za-z0-9]{16,}+)"
 )
-CUE = r"^([A-Za-z_]+) ?[=:] ?\x22?"
+CUE = rf"^([A-Za-z0-9_-]+){SIGN}"
 
 ROUNDS = 3
 TRUSTED = 0.8
@@ -78,7 +83,7 @@ def _format_spans(text: str) -> str:
 
 def _occurrences(texts: DataFrame) -> DataFrame:
     """One row for each candidate value: ``key`` columns, place, value hash, its patterns and whether it is a seed."""
-    found = texts.where("_p_text rlike r'[0-9]'").select("_p_id", "_p_hash", F.explode(F.expr(match_spans("_p_text", f"r'{CANDIDATE}'"))).alias("x"))
+    found = texts.where("_p_text rlike r'[0-9=:]'").select("_p_id", "_p_hash", F.explode(F.expr(match_spans("_p_text", f"r'{CANDIDATE}'"))).alias("x"))
     value = found.select(
         "_p_id",
         "_p_hash",
@@ -97,9 +102,9 @@ def _occurrences(texts: DataFrame) -> DataFrame:
         "e",
         F.xxhash64("value").alias("value"),
         F.array_compact(
-            F.array(F.when(F.col("cue") != "", F.concat(F.lit("cue "), "cue")), F.when(F.length("value") >= 12, F.concat(F.lit("form "), make_up)))
+            F.array(F.when(F.col("cue") != "", F.concat(F.lit("cue "), "cue")), F.when((F.length("value") >= 12) & F.col("value").rlike("[0-9]"), F.concat(F.lit("form "), make_up)))
         ).alias("patterns"),
-        (F.col("cue").isin(SEED_CUES) | F.col("value").rlike(SEED_FORM)).alias("seed"),
+        (F.col("cue").rlike(f"^{SEED_CUE}$") | F.col("value").rlike(SEED_FORM)).alias("seed"),
     )
 
 
@@ -128,7 +133,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with ``spans``: what was found, as ``array<struct<kind,s,e>>`` in code points, ends exclusive.
 
     Spans stand by kind, fixed formats first in the order of ``FORMATS``, then
-    ``secret`` for what the context patterns found; within a kind by start.
+    ``secret`` for known secrets and what the context patterns found, unless a
+    fixed format meets it; within a kind by start.
     A null text holds nothing; repeated rows stay repeated; a column ``spans``
     of ``docs`` is replaced.
     """
@@ -137,9 +143,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     keyed = docs.select(F.col(id_col).alias("_p_id"), F.xxhash64(text).alias("_p_hash"), text.alias("_p_text"))
     occurrences = checkpoint(_occurrences(keyed), "pattern-occurrences")
     trusted = score_patterns(occurrences).where(F.col("score") >= TRUSTED).select("pattern")
+    place = ["_p_id", "_p_hash", "s", "e"]
     learned = (
-        occurrences.select("_p_id", "_p_hash", "s", "e", F.explode("patterns").alias("pattern"))
+        occurrences.select(*place, F.explode("patterns").alias("pattern"))
         .join(trusted, "pattern")
+        .select(*place)
+        .union(occurrences.where("seed").select(*place))
         .groupBy("_p_id", "_p_hash")
         .agg(F.sort_array(F.collect_set(F.struct(F.lit("secret").alias("kind"), "s", "e"))).alias("_p_new"))
         .select(F.col("_p_id").alias("_n_id"), F.col("_p_hash").alias("_n_hash"), "_p_new")
