@@ -119,6 +119,20 @@ def test_secrets_of_ordinary_documents_are_hidden(spark, sf001):
     assert personal_data.redact(found).where("text rlike '[0-9a-f]{40}'").isEmpty()
 
 
+def test_any_value_after_a_word_for_secrets(spark):
+    # Made-up credentials.
+    rows = {
+        "password = correcthorse, then": "password = [SECRET], then",
+        'DB_PASSWORD: "Pa5!w@rd#1" end': 'DB_PASSWORD: "[SECRET]" end',
+        "{'api-key': 'abcd-efgh'}": "{'api-key': '[SECRET]'}",
+        "pwd=x!me@host.example9!": "pwd=[SECRET]",
+        "colour = greenish, title: extraordinary": "colour = greenish, title: extraordinary",
+    }
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in personal_data.redact(personal_data.find_personal_data(docs)).collect()}
+    assert got == dict(enumerate(rows.values()))
+
+
 def test_known_secrets_teach_other_introducing_words(spark):
     # Made-up secrets: those after "password" teach the form of a value, that form teaches "badge".
     digest = [hashlib.md5(str(i).encode()).hexdigest() for i in range(60)]

@@ -57,9 +57,10 @@ SEED_FORM = r"^(?:AKIA|ASIA)[0-9A-Z]{16}$"
 #: What stands between an introducing word and its value, quotes included.
 SIGN = r"[\x22\x27]? ?[=:] ?[\x22\x27]?"
 
-#: A value with a digit after an introducing word, or a run of letters and digits by itself.
+#: Any value of four characters or more after a word for secrets, up to white space or a quote and without closing
+#: punctuation; a value with a digit after another word; or a run of letters and digits by itself.
 CANDIDATE = (
-    rf"(?<![A-Za-z0-9_])(?:{SEED_CUE}{SIGN}(?=[A-Za-z0-9_+/.-]*[0-9])[A-Za-z0-9_+/.-]{{6,}}+"
+    rf"(?<![A-Za-z0-9_])(?:{SEED_CUE}{SIGN}[^\s\x22\x27]{{3,}}[^\s\x22\x27.,;:)\]}}]"
     rf"|[A-Za-z_]{{2,32}}+{SIGN}(?=[A-Za-z0-9_+/.-]*[0-9])[A-Za-z0-9_+/.-]{{6,}}+"
     r"|(?=[A-Za-z]*+[0-9]++[A-Za-z]++[0-9])[A-Za-z0-9]{16,}+)"
 )
@@ -134,7 +135,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Spans stand by kind, fixed formats first in the order of ``FORMATS``, then
     ``secret`` for known secrets and what the context patterns found, unless a
-    fixed format meets it; within a kind by start.
+    fixed format covers it; within a kind by start.
     A null text holds nothing; repeated rows stay repeated; a column ``spans``
     of ``docs`` is replaced.
     """
@@ -155,7 +156,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     fixed = docs.select(*kept, F.xxhash64(text).alias("_p_hash"), F.expr(_format_spans(f"coalesce({text_col}, '')")).alias("_p_fixed"))
     both = fixed.join(learned, fixed[id_col].eqNullSafe(F.col("_n_id")) & (F.col("_p_hash") == F.col("_n_hash")), "left")
-    spans = "concat(_p_fixed, filter(coalesce(_p_new, array()), x -> not exists(_p_fixed, y -> y.s < x.e and x.s < y.e)))"
+    spans = "concat(_p_fixed, filter(coalesce(_p_new, array()), x -> not exists(_p_fixed, y -> y.s <= x.s and x.e <= y.e)))"
     return both.select(*[fixed[c] for c in kept], F.expr(spans).alias("spans"))
 
 
