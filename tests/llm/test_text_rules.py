@@ -175,6 +175,39 @@ def test_specific_notice_suppresses_those_inside_it(spark):
     assert "apache-2.0" in got[1] and got[1].count("apache") <= 1
 
 
+def notice_for(pattern):
+    """The shortest words that a rule's pattern stands for, in the tag where it needs one."""
+    words, tag, _ = pattern.partition("(?<= spdx")
+    while "(?:" in words:
+        words = re.sub(r"\(\?:[^()]*\)\?", "", words)
+        words = re.sub(r"\(\?:([^()|]*)[^()]*\)(?!\?)", r"\1", words)
+    words = re.sub(r"\[(.)[^]]*\]", r"\1", re.sub(r".\?", "", words))
+    return ("SPDX-License-Identifier: " if tag else "This license: ") + words + "."
+
+
+def test_every_rule_finds_its_notice(spark):
+    rules = licenses.signature_rules()
+    docs = spark.createDataFrame([(i, notice_for(p)) for i, (_, _, p, _) in enumerate(rules)], "doc_id long, text string")
+    got = {r.doc_id: {x.label for x in r.notices} for r in licenses.scan_licenses(docs).collect()}
+    assert [(r[0], notice_for(r[2]), got[i]) for i, r in enumerate(rules) if r[0] not in got[i]] == []
+
+
+def test_short_names_and_tags(spark):
+    rows = {
+        "Licensed under CC BY-NC 4.0.": {"cc-by-nc-4.0"},
+        "CC-BY-NC-SA": {"cc-by-nc-sa"},
+        "GPLv3": {"gpl-3"},
+        "under LGPLv2.1 or later": {"lgpl-2.1"},
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": {"apache-2.0", "mit"},
+        "SPDX-License-Identifier: BSD-3-Clause": {"bsd-3-clause"},
+        "license = 'MIT'": {"mit"},
+        "Licensed under the terms of the Foo Bar license.": {"unknown-license"},
+    }
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: {x.label for x in r.notices} for r in licenses.scan_licenses(docs).collect()}
+    assert got == dict(enumerate(rows.values()))
+
+
 def test_rules_are_distinct():
     rules = licenses.signature_rules()
     assert len(rules) > 200 and len({(label, pattern) for label, _, pattern, _ in rules}) == len(rules)

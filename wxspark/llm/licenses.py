@@ -4,7 +4,8 @@ A text is first reduced to its lower-case words. Keywords then gate the
 rules in two steps: texts without any keyword are left at once, and a rule's
 pattern runs only over texts that hold its own. Where
 detections overlap, the more specific rule wins: one that lies inside the
-words of a detection of higher priority is dropped.
+words of a detection of higher priority is dropped, and so is a general
+wording ("licensed under") that a known license's name follows.
 """
 
 from __future__ import annotations
@@ -21,19 +22,19 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases whose every place counts, with the labels they give.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: License names as written in notices: label, keyword, name pattern, versions.
+#: License names as written in notices: label, keyword, name pattern, versions. Names that hold others come first.
 FAMILIES = [
-    ("apache", "apache", r"apache(?: software)?(?: license| licence)?", ["1 0", "1 1", "2 0"]),
-    ("gpl", "gpl", r"(?:gnu )?gpl", ["1", "2", "3", "2 0", "3 0"]),
-    ("gpl", "general public", r"(?:gnu )?general public licen[sc]e", ["1", "2", "3", "2 0", "3 0"]),
+    ("apache", "apache", r"apache(?: software)?(?: license| licence)?", ["1 0", "1 1", "2", "2 0"]),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl", ["2", "2 1", "3", "3 0"]),
     ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[sc]e", ["2", "2 1", "3", "3 0"]),
     ("lgpl", "library general", r"(?:gnu )?library general public licen[sc]e", ["2", "2 0"]),
     ("agpl", "agpl", r"(?:gnu )?agpl", ["1", "3", "3 0"]),
     ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e", ["1", "3", "3 0"]),
+    ("gpl", "gpl", r"(?:gnu )?gpl", ["1", "2", "3", "2 0", "3 0"]),
+    ("gpl", "general public", r"(?:gnu )?general public licen[sc]e", ["1", "2", "3", "2 0", "3 0"]),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e", ["1 1", "1 2", "1 3"]),
     ("mpl", "mozilla", r"mozilla public licen[sc]e", ["1 0", "1 1", "2 0"]),
-    ("mpl", " mpl ", r"mpl", ["1 0", "1 1", "2 0"]),
+    ("mpl", " mpl", r"mpl", ["1 0", "1 1", "2", "2 0"]),
     ("epl", "eclipse", r"eclipse public licen[sc]e", ["1 0", "2 0"]),
     ("eupl", "european union", r"european union public licen[sc]e", ["1 0", "1 1", "1 2"]),
     ("cddl", "common development", r"common development and distribution licen[sc]e", ["1 0", "1 1"]),
@@ -47,24 +48,34 @@ FAMILIES = [
     ("python", "python", r"python software foundation licen[sc]e", ["2", "2 0"]),
     ("ofl", "open font", r"(?:sil )?open font licen[sc]e", ["1 0", "1 1"]),
     ("odbl", "open database", r"open (?:data commons open )?database licen[sc]e", ["1 0"]),
-    ("cc-by", "creative commons", r"creative commons attribution", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
-    ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
+    ("cc-by-nc-sa", "creative commons", r"creative commons attribution non ?commercial share ?alike", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
+    ("cc-by-nc-sa", " cc by", r"cc by nc sa", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
+    ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
+    ("cc-by-nc-nd", " cc by", r"cc by nc nd", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
     ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
+    ("cc-by-nc", " cc by", r"cc by nc", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
+    ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
+    ("cc-by-sa", " cc by", r"cc by sa", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
     ("cc-by-nd", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
+    ("cc-by-nd", " cc by", r"cc by nd", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
+    ("cc-by", "creative commons", r"creative commons attribution", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
+    ("cc-by", " cc by", r"cc by", ["1 0", "2 0", "2 5", "3 0", "4 0"]),
     ("cc0", "cc0", r"cc0", ["1 0"]),
 ]
 
 #: Ways to name the version after a license's name.
-VERSION_FORMS = [r" {v}", r" v ?{v}", r" version {v}"]
+VERSION_FORMS = [r" {v}", r" v ?{v}", r" version {v}", r"v?{v}"]
 
 #: Wordings that stand for a license without naming it: label, keyword, pattern, confidence.
 WORDINGS = [
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy", 0.95),
     ("mit", " mit ", r"(?:released|licensed|distributed|available) under (?:the )?(?:terms of the )?mit(?: licen[sc]e)?", 0.95),
+    ("mit", " mit ", r"licen[sc]e mit", 0.9),
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose", 0.95),
     ("isc", " isc ", r"isc licen[sc]e", 0.9),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification", 0.95),
     ("bsd", "bsd", r"(?:[234] clause |new |modified |simplified )?bsd(?: [234] clause)?(?: style)? licen[sc]e", 0.9),
+    ("bsd", " clause", r"bsd [1234] clause", 0.9),
     ("apache", "apache", r"licensed under the apache licen[sc]e", 0.95),
     ("apache", "apache org", r"www apache org licenses license 2 0", 0.95),
     ("gpl", "gnu", r"redistribute it and or modify it under the terms of the gnu general public licen[sc]e", 0.95),
@@ -77,16 +88,36 @@ WORDINGS = [
     ("wtfpl", "wtfpl", r"wtfpl", 0.9),
     ("proprietary", "all rights reserved", r"all rights reserved", 0.5),
     ("proprietary", "confidential", r"proprietary and confidential", 0.8),
-    ("unknown-license", "licen", r"(?:licensed|released|distributed) under (?:the )?(?:terms of )?", 0.3),
+    ("unknown-license", "licen", r"(?:licensed|released|distributed) under(?: the)?(?: terms of)?", 0.3),
 ]
 
+#: Characters after a general wording within which a known license's name makes it needless.
+NAMED_WITHIN = 60
+
+#: SPDX identifiers, as they stand in the tag "SPDX-License-Identifier", besides those that the names above cover.
+SPDX = """
+    0BSD AAL Apache-1.0 Apache-1.1 APSL-2.0 Artistic-1.0 Artistic-2.0 Beerware BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause
+    BSD-2-Clause-Patent BSD-3-Clause BSD-3-Clause-Clear BSD-4-Clause BSL-1.0 BUSL-1.1 CECILL-2.1 CECILL-B CECILL-C
+    CPAL-1.0 curl ECL-2.0 EFL-2.0 Entessa EUDatagrid Fair FTL HPND ICU IJG Intel IPL-1.0 ISC JSON Libpng
+    LPL-1.02 LPPL-1.3c MirOS MIT MIT-0 MS-PL MS-RL MulanPSL-2.0 Multics NASA-1.3 NCSA NGPL Nokia NPOSL-3.0 NTP
+    OCLC-2.0 ODC-By-1.0 ODbL-1.0 OFL-1.1 OGTSL OLDAP-2.8 OpenSSL PDDL-1.0 PHP-3.01 PostgreSQL PSF-2.0 Python-2.0
+    QPL-1.0 RPL-1.5 RPSL-1.0 RSCPL Ruby SimPL-2.0 SISSL Sleepycat SPL-1.0 SSPL-1.0 TCL Unlicense UPL-1.0 Vim W3C
+    Watcom-1.0 WTFPL X11 Xnet Zend-2.0 Zlib ZPL-2.1
+""".split()
+
 
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules, most specific first: label, keyword, pattern over space-joined words, confidence.
 
-    A family gives one rule for each version and way to write it, then one
-    for its bare name.
+    An SPDX identifier gives one rule for its tag, where others may stand
+    before it. A family gives one rule for each version and way to write it,
+    then one for its bare name.
     """
+    tags = [(name.lower(), re.sub("[^a-z0-9]", " ", name.lower())) for name in sorted(SPDX, key=len, reverse=True)]
+    tagged = [
+        (label, "spdx license identifier", rf"{words}(?<= spdx license identifier (?:[a-z0-9 ]{{1,60}} (?:or|and) )?{words})", 1.0)
+        for label, words in tags
+    ]
     exact = [
         (f"{label}-{v.replace(' ', '.')}", key, name + form.format(v=v), 1.0)
         for label, key, name, versions in FAMILIES
@@ -94,7 +125,7 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
         for form in VERSION_FORMS
     ]
     bare = [(label, key, name, 0.7) for label, key, name, _ in FAMILIES]
-    return exact + [w for w in WORDINGS if w[3] >= 0.5] + bare + [w for w in WORDINGS if w[3] < 0.5]
+    return tagged + exact + [w for w in WORDINGS if w[3] >= 0.5] + bare + [w for w in WORDINGS if w[3] < 0.5]
 
 
 def _sql(x: str) -> str:
@@ -156,7 +187,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # Suppression: drop what lies within a detection of higher priority.
     notices = f"""
         transform(
-            filter(_l_hits, x -> not exists(_l_hits, y -> y.rank < x.rank and y.s <= x.s and y.e >= x.e)),
+            filter(_l_hits, x -> not exists(_l_hits, y -> y.rank < x.rank and (y.s <= x.s and y.e >= x.e
+                or x.label = 'unknown-license' and y.label != x.label and y.s between x.s and x.e + {NAMED_WITHIN}))),
             x -> named_struct('first_word', {word_at.format(at='x.s')}, 'end_word', {word_at.format(at='x.e')} + 1,
                               'label', x.label, 'sure', x.sure))
     """
