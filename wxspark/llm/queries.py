@@ -13,6 +13,7 @@ from wxspark.llm import (
     licenses,
     main_text,
     mixing,
+    near_vectors,
     nearest_vectors,
     personal_data,
     quality_rules,
@@ -150,3 +151,9 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents").select("doc_id", "text", held_out)
     scored = toxicity.score(docs, toxicity.fit(docs.where("not held_out"), table(spark, base_dir, "labels")))
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def group_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label, and whether it stands for its group."""
+    grouped = near_vectors.group_near(table(spark, base_dir, "embeddings"))
+    return grouped.withColumn("kept", F.col("vec_id") == F.col("component_id"))
