@@ -4,7 +4,7 @@ import os
 import tempfile
 
 import pytest
-from compare import duck
+from compare import assert_same, duck
 from wxspark.plans import ingest, ingest_sql
 from wxspark.schema import FEED_FIELDS, FEED_LINE_SCHEMA
 from wxspark.sources import feed, tables
@@ -102,7 +102,7 @@ def test_applying_the_feed_twice_equals_once(spark, sf0001):
     for path, times in ((once, 1), (twice, 2)):
         ingest.create_table(spark, path, obs, ingest.StationMinuteTable)
         for _ in range(times):
-            ingest.apply_lines(spark, path, parsed, ingest.StationMinuteTable)
+            ingest.apply_lines(path, parsed, ingest.StationMinuteTable)
     key = ["station", "year", "month", "day", "hour", "minute"]
     assert _rows(ingest.read_merged(spark, once), key) == _rows(ingest.read_merged(spark, twice), key)
 
@@ -120,7 +120,7 @@ def test_station_partitions_keep_codes_exactly(spark):
     from wxspark.sources import store
 
     store.write_station_table(rows, f"{folder}/t")
-    back = store.read_table(spark, f"{folder}/t", ingest.LOADED_COLUMNS, ingest.LOADED_SCHEMA)
+    back = store.read_table(spark, f"{folder}/t", ingest.LOADED_COLUMNS, ingest.LOADED_SCHEMA, ingest.STATION_DAY_KEY, ingest.LINE_ORDER)
     assert sorted(r["station"] for r in back.collect()) == ["", "0123", "XAAB ", "xaab"]
 
 
@@ -129,10 +129,10 @@ def test_merge_replaces_a_day_of_a_station_without_code(spark, sf0001):
     # Made-up lines with an empty station code; the second replaces the first.
     lines = [feed_lines(spark, [(b, 1, "", "2015-01-01 00:20", "24", "60", str(b), "null")]) for b in (1, 2)]
     ingest.create_table(spark, path, tables.observations(spark, sf0001), ingest.StationDayTable)
-    before = ingest.read_merged(spark, path).count()
+    before = ingest.read_merged(spark, path, ingest.StationDayTable).count()
     for delivery in lines:
-        ingest.apply_lines(spark, path, feed.parse_lines(delivery), ingest.StationDayTable)
-    merged = ingest.read_merged(spark, path)
+        ingest.apply_lines(path, feed.parse_lines(delivery), ingest.StationDayTable)
+    merged = ingest.read_merged(spark, path, ingest.StationDayTable)
     assert merged.count() == before + 1
     assert [r["temperature_fahrenheit"] for r in merged.where("station = ''").collect()] == [2.0]
 
@@ -156,24 +156,44 @@ def test_resumed_merge_equals_the_uninterrupted_merge(spark, sf001, stop_after):
     lines = tables.feed_lines(spark, sf001)
     batches = tables.feed_batches(spark, sf001)
     path = f"{folder}/t"
-    first = ingest.resume_merge(spark, path, obs, lines, batches, stop_after=stop_after, max_lines_per_commit=800)
+    first = ingest.resume_merge(spark, path, obs, lines, batches, stop_after=stop_after, batches_per_commit=3)
     assert first == stop_after
-    ingest.resume_merge(spark, path, obs, lines, batches, max_lines_per_commit=800)
+    ingest.resume_merge(spark, path, obs, lines, batches, batches_per_commit=3)
     again = ingest.resume_merge(spark, path, obs, lines, batches)
     assert again == 0
     con = duck(sf001)
     rel = con.sql(ingest_sql.UPSERT_FEED_BATCHES_SQL)
     cols = rel.columns
-    want = sorted(tuple(r) for r in rel.fetchall())
-    got = sorted(tuple(r) for r in ingest.read_merged(spark, path).select(*cols).collect())
-    assert len(got) == len(want)
-    assert [g[:6] for g in got] == [w[:6] for w in want]
-    src = cols.index("source")
-    assert [g[src] for g in got] == [w[src] for w in want]
-
-
-def test_commit_plan_keeps_batch_order_and_budget():
-    pending = [(1, 400), (2, 400), (3, 0), (4, 900), (5, 100)]
-    assert ingest.plan_commits(pending, 800) == [[1, 2, 3], [4], [5]]
-    assert ingest.plan_commits(pending, 800, stop_after=2) == [[1, 2]]
-    assert ingest.plan_commits([], 800) == []
+    assert_same(ingest.read_merged(spark, path), con, ingest_sql.UPSERT_FEED_BATCHES_SQL, ingest.STATION_MINUTE_KEY)
+    assert ingest.read_merged(spark, path).columns == cols
+
+
+def test_merge_takes_batches_that_only_their_lines_name(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="wxspark-unlisted-")
+    obs, lines, batches = (read(spark, sf0001) for read in (tables.observations, tables.feed_lines, tables.feed_batches))
+    ingest.resume_merge(spark, f"{folder}/t", obs, lines, batches.where("batch_id % 3 != 0"))
+    ingest.create_table(spark, f"{folder}/whole", obs, ingest.StationMinuteTable)
+    ingest.apply_lines(f"{folder}/whole", feed.parse_lines(lines), ingest.StationMinuteTable)
+    got, want = (ingest.read_merged(spark, f"{folder}/{name}") for name in ("t", "whole"))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_folded_table_holds_each_key_once_and_goes_on(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="wxspark-fold-")
+    source = [read(spark, sf0001) for read in (tables.observations, tables.feed_lines, tables.feed_batches)]
+    ingest.resume_merge(spark, f"{folder}/t", *source, stop_after=2)
+    ingest.fold_table(spark, f"{folder}/t", f"{folder}/folded")
+    stored = spark.read.parquet(f"{folder}/folded")
+    assert stored.count() == stored.select(*ingest.STATION_MINUTE_KEY).distinct().count()
+    rest = [ingest.resume_merge(spark, f"{folder}/{name}", *source) for name in ("t", "folded")]
+    assert rest[0] == rest[1] > 0
+    got, want = (ingest.read_merged(spark, f"{folder}/{name}") for name in ("folded", "t"))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_loading_twice_into_one_path_gives_the_same_table(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="wxspark-twice-")
+    for job in (ingest.ingest_station_day_table, ingest.ingest_minute_table, ingest.ingest_station_minute_table):
+        path = f"{folder}/{job.__name__}"
+        once = sorted(map(str, job(spark, sf0001, path).collect()))
+        assert sorted(map(str, job(spark, sf0001, path).collect())) == once

@@ -139,6 +139,8 @@ CASES = {
         ingest_sql.UPSERT_FEED_BATCHES_SQL,
         ["station", "year", "month", "day", "hour", "minute"],
     ),
+    "report_after_load": (reports.report_after_load, ingest_sql.REPORT_AFTER_LOAD_SQL, ["station", "year", "month"]),
+    "map_after_load": (maps.map_after_load, maps_sql.MAP_AFTER_LOAD_SQL, ["year", "month", "day", "hour", "station"]),
     "upsert_station_day_table": (
         ingest.upsert_station_day_table,
         ingest_sql.UPSERT_STATION_DAY_TABLE_SQL,

@@ -46,15 +46,16 @@ def station_day_values(
     Keeps the last-loaded row per station, position and day (a NULL there hides
     earlier values), then drops NULL values; zeros stay. The year filter runs
     first, so it reaches the Parquet scan; the key includes the year, so this
-    does not change which row wins.
+    does not change which row wins. Rows without ``ingest_seq`` come from the
+    stored station table, which holds one row per key already.
     """
     check_indicator(indicator)
     df = observations
     if years is not None:
         df = df.where(F.col("year").between(years[0], years[1]))
-    df = df.select(*STATION_DAY_KEY, "ingest_seq", F.col(indicator))
-    kept = last_per_key(df, STATION_DAY_KEY, ["ingest_seq"], drop_null_keys=True)
-    return kept.select(*keys, F.col(indicator).cast("double").alias("value")).where(
+    if "ingest_seq" in df.columns:
+        df = last_per_key(df.select(*STATION_DAY_KEY, "ingest_seq", indicator), STATION_DAY_KEY, ["ingest_seq"], drop_null_keys=True)
+    return df.select(*keys, F.col(indicator).cast("double").alias("value")).where(
         F.col("value").isNotNull()
     )
 

@@ -10,17 +10,24 @@ table in its layout. Three keys exist:
   in the same minute overwrite each other);
 * station and minute (loses only true repeats).
 
+CSV deliveries fill the station table and the time table from one parse. A
+later load counts as newer than an earlier one.
+
 Merging applies delivered lines to a stored table: archive rows count as
 older than every feed line, feed lines are ordered by (batch_id, line_no),
-and the newest row per key replaces the older one whole. Only partitions that
-receive lines are rewritten. A resumable merge records each applied batch in
-a log beside the table after the batch's data is committed; a restart skips
-logged batches, and because applying a batch twice changes nothing, a stop
-between the data commit and the log entry is harmless.
+and the newest row per key replaces the older one whole. Merged rows are
+appended and the newest is taken on read (see :mod:`wxspark.sources.store`). A
+resumable merge records each applied batch in a log beside the table after the
+batch's data is committed; a restart skips logged batches, and because applying
+a batch twice changes nothing, a stop between the data commit and the log entry
+is harmless.
 """
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +41,7 @@ from wxspark.operators.dedupe import (
     last_per_station_day,
     last_per_station_minute,
 )
-from wxspark.paths import fresh_dir
+from wxspark.paths import checkpoint, fresh_dir
 from wxspark.sources import feed, store, tables
 
 LOADED_COLUMNS = S.REPORT_COLUMNS + ["batch_id", "line_no"]
@@ -58,37 +65,64 @@ LOG_SCHEMA = T.StructType([T.StructField("step", T.StringType()), T.StructField(
 
 # ---- initial loads -------------------------------------------------------------
 
+LINE_ORDER = ["batch_id", "line_no"]
+
 
 def load_feed(lines: DataFrame, key, drop_null_keys: bool = False) -> DataFrame:
     """Parsed feed lines reduced to the last-loaded line per ``key``."""
     parsed = feed.parse_lines(lines)
-    return last_per_key(parsed, key, ["batch_id", "line_no"], drop_null_keys=drop_null_keys).select(
-        *LOADED_COLUMNS
-    )
+    return last_per_key(parsed, key, LINE_ORDER, drop_null_keys=drop_null_keys).select(*LOADED_COLUMNS)
 
 
 def ingest_station_day_table(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Load the feed into the station table: last-loaded line per station, position and day."""
     target = path or fresh_dir(spark, "station-day-table")
-    rows = load_feed(tables.feed_lines(spark, base_dir), STATION_DAY_KEY, drop_null_keys=True)
-    store.write_station_table(rows, target)
-    return store.read_table(spark, target, LOADED_COLUMNS, LOADED_SCHEMA)
+    store.write_station_table(load_feed(tables.feed_lines(spark, base_dir), STATION_DAY_KEY, drop_null_keys=True), target)
+    return store.read_table(spark, target, LOADED_COLUMNS, LOADED_SCHEMA, STATION_DAY_KEY, LINE_ORDER)
 
 
 def ingest_minute_table(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Load the feed into the time table keyed by minute only (stations overwrite each other)."""
     target = path or fresh_dir(spark, "minute-table")
-    rows = load_feed(tables.feed_lines(spark, base_dir), MINUTE_KEY)
-    store.write_time_table(rows, target)
-    return store.read_table(spark, target, LOADED_COLUMNS, LOADED_SCHEMA)
+    store.write_time_table(load_feed(tables.feed_lines(spark, base_dir), MINUTE_KEY), target)
+    return store.read_table(spark, target, LOADED_COLUMNS, LOADED_SCHEMA, MINUTE_KEY, LINE_ORDER)
 
 
 def ingest_station_minute_table(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Load the feed into the time table keyed by station and minute."""
     target = path or fresh_dir(spark, "station-minute-table")
-    rows = load_feed(tables.feed_lines(spark, base_dir), STATION_MINUTE_KEY)
-    store.write_time_table(rows, target)
-    return store.read_table(spark, target, LOADED_COLUMNS, LOADED_SCHEMA)
+    store.write_time_table(load_feed(tables.feed_lines(spark, base_dir), STATION_MINUTE_KEY), target)
+    return store.read_table(spark, target, LOADED_COLUMNS, LOADED_SCHEMA, STATION_MINUTE_KEY, LINE_ORDER)
+
+
+# ---- CSV deliveries --------------------------------------------------------------
+
+DELIVERED_ORDER = ["loaded_at", *LINE_ORDER]
+DELIVERED_SCHEMA = T.StructType([*LOADED_SCHEMA.fields, T.StructField("loaded_at", T.LongType())])
+
+
+def load_csv(spark: SparkSession, csv_path: str | list[str], station_table: str, time_table: str) -> None:
+    """Load delivered CSV files into the station table and the time table, from one parse.
+
+    The station table keeps the last-loaded line per station, position and day,
+    the time table the last per minute across all stations. Files count in the
+    order of their paths, and a later load as newer than all earlier ones, so
+    loading the same files again changes neither table.
+    """
+    loaded_at = F.lit(time.time_ns()).cast("long").alias("loaded_at")
+    parsed = checkpoint(feed.parse_lines(feed.read_feed_csv(spark, csv_path), dedupe=False).select("*", loaded_at), "parsed-deliveries")
+    store.write_station_table(last_per_key(parsed, STATION_DAY_KEY, DELIVERED_ORDER, drop_null_keys=True), station_table)
+    store.write_time_table(last_per_key(parsed, MINUTE_KEY, DELIVERED_ORDER), time_table)
+
+
+def read_station_table(spark: SparkSession, path: str, columns: list[str] = S.REPORT_COLUMNS) -> DataFrame:
+    """Reports of the station table that :func:`load_csv` fills."""
+    return store.read_table(spark, path, columns, DELIVERED_SCHEMA, STATION_DAY_KEY, DELIVERED_ORDER)
+
+
+def read_time_table(spark: SparkSession, path: str, columns: list[str] = S.REPORT_COLUMNS) -> DataFrame:
+    """Reports of the time table that :func:`load_csv` fills."""
+    return store.read_table(spark, path, columns, DELIVERED_SCHEMA, MINUTE_KEY, DELIVERED_ORDER)
 
 
 # ---- merging deliveries into a stored table -------------------------------------
@@ -113,7 +147,6 @@ class StationMinuteTable:
     """The station-minute time table (partitioned by year and month)."""
 
     key = STATION_MINUTE_KEY
-    folders = store.MONTH_FOLDERS
     writer = staticmethod(store.write_time_table)
     rule = staticmethod(last_per_station_minute)
 
@@ -126,7 +159,6 @@ class StationDayTable:
     """The station table keyed by station, position and day (partitioned by station)."""
 
     key = STATION_DAY_KEY
-    folders = store.STATION_FOLDERS
     writer = staticmethod(store.write_station_table)
     rule = staticmethod(last_per_station_day)
 
@@ -136,31 +168,42 @@ class StationDayTable:
 
 
 def create_table(spark: SparkSession, path: str, observations: DataFrame, layout) -> None:
-    """Create a stored table from the archive under the layout's key rule.
+    """Start a stored table with the archive under the layout's key rule.
 
-    A table whose creation was stopped halfway, or before it was logged, can be
-    created again: each of its folders is replaced.
+    When this was stopped halfway, or before it was logged, it can run again.
     """
-    layout.writer(archive_rows(observations, layout.rule), path, "overwrite_dynamic")
+    layout.writer(archive_rows(observations, layout.rule), path)
+
 
+def apply_lines(path: str, parsed: DataFrame, layout) -> None:
+    """Merge parsed feed lines into the table; only the newest line of each key is written."""
+    layout.writer(last_per_key(feed_rows(layout.feed_filter(parsed)), layout.key, store.ORDER), path)
 
-def apply_lines(spark: SparkSession, path: str, parsed: DataFrame, layout) -> list[tuple]:
-    """Merge parsed feed lines into the table; returns the touched partitions."""
-    updates = feed_rows(layout.feed_filter(parsed))
-    # Lines of one delivery may repeat a key; the newest wins before the merge.
-    updates = last_per_key(updates, layout.key, store.ORDER)
-    return store.upsert(spark, path, updates, layout.key, layout.folders, STORED_SCHEMA, layout.writer)
 
+def read_merged(
+    spark: SparkSession, path: str, layout=StationMinuteTable, columns: list[str] = MERGED_COLUMNS, archive_only: bool = False
+) -> DataFrame:
+    """The current rows of a merged table, or with ``archive_only`` those before any delivery."""
+    return store.read_table(spark, path, columns, STORED_SCHEMA, layout.key, state="_rank = 0" if archive_only else None)
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    return store.read_table(spark, path, MERGED_COLUMNS, STORED_SCHEMA)
+
+def fold_table(spark: SparkSession, path: str, target: str, layout=StationMinuteTable) -> None:
+    """Write a merged table without its replaced rows to ``target``, with its log of applied batches.
+
+    Merges go on with ``target``; the table at ``path`` stays as it is.
+    """
+    base, done = applied_steps(spark, path)
+    store.fold(spark, path, target, STORED_SCHEMA, layout.key, layout.writer)
+    done.write.mode("append").parquet(_log_path(target))
+    if base:
+        log_base(spark, target)
 
 
 def upsert_feed_batches(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Merge every delivered batch into the station-minute table built from the archive."""
     target = path or fresh_dir(spark, "station-minute-merged")
     create_table(spark, target, tables.observations(spark, base_dir), StationMinuteTable)
-    apply_lines(spark, target, feed.parse_lines(tables.feed_lines(spark, base_dir)), StationMinuteTable)
+    apply_lines(target, feed.parse_lines(tables.feed_lines(spark, base_dir)), StationMinuteTable)
     return read_merged(spark, target)
 
 
@@ -168,8 +211,8 @@ def upsert_station_day_table(spark: SparkSession, base_dir: str, path: str | Non
     """Merge the delivered feed into the station table keyed by station, position and day."""
     target = path or fresh_dir(spark, "station-day-merged")
     create_table(spark, target, tables.observations(spark, base_dir), StationDayTable)
-    apply_lines(spark, target, feed.parse_lines(tables.feed_lines(spark, base_dir)), StationDayTable)
-    return read_merged(spark, target)
+    apply_lines(target, feed.parse_lines(tables.feed_lines(spark, base_dir)), StationDayTable)
+    return read_merged(spark, target, StationDayTable)
 
 
 # ---- resumable merge ---------------------------------------------------------------
@@ -179,49 +222,24 @@ def _log_path(path: str) -> str:
     return path.rstrip("/") + "_applied"
 
 
-def applied_steps(spark: SparkSession, path: str) -> tuple[bool, set[int]]:
-    """(base created?, batch ids applied) from the table's log; empty when there is none."""
+def applied_steps(spark: SparkSession, path: str) -> tuple[bool, DataFrame]:
+    """Whether the table has its archive rows, and the ``batch_id`` of every applied batch, from the table's log."""
     try:
-        rows = spark.read.schema(LOG_SCHEMA).parquet(_log_path(path)).collect()
-    except Exception as err:  # a table that was never started has no log yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False, set()
-        raise
-    base = any(r["step"] == "base" for r in rows)
-    return base, {int(r["batch_id"]) for r in rows if r["step"] == "batch"}
-
-
-def log_steps(spark: SparkSession, path: str, step: str, batch_ids: list[int | None]) -> None:
-    """Append log entries (one file per commit) after the data they describe is committed."""
-    rows = [(step, b) for b in batch_ids]
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(path))
+        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(path))
+    except AnalysisException as err:  # a table that was never started has no log yet
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        log = spark.createDataFrame([], LOG_SCHEMA)
+    return not log.where("step = 'base'").isEmpty(), log.where("step = 'batch'")
 
 
-def log_step(spark: SparkSession, path: str, step: str, batch_id: int | None) -> None:
-    log_steps(spark, path, step, [batch_id])
-
+def _log(spark: SparkSession, path: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(path))
 
-def plan_commits(
-    pending: list[tuple[int, int]], max_lines: int, stop_after: int | None = None
-) -> list[list[int]]:
-    """Group pending (batch_id, declared lines) in batch order into commits.
 
-    A commit takes consecutive batches while their declared lines stay within
-    ``max_lines`` (a larger batch commits alone). With ``stop_after`` only
-    that many batches are planned.
-    """
-    if stop_after is not None:
-        pending = pending[:stop_after]
-    commits: list[list[int]] = []
-    size = 0
-    for batch_id, declared in pending:
-        if commits and size + declared <= max_lines:
-            commits[-1].append(batch_id)
-            size += declared
-        else:
-            commits.append([batch_id])
-            size = declared
-    return commits
+def log_base(spark: SparkSession, path: str) -> None:
+    """Record that the table has its archive rows, after they are committed."""
+    _log(spark, path, [("base", None)])
 
 
 def resume_merge(
@@ -232,29 +250,34 @@ def resume_merge(
     batches: DataFrame,
     stop_after: int | None = None,
     layout=StationMinuteTable,
-    max_lines_per_commit: int = 5_000_000,
+    batches_per_commit: int = 64,
 ) -> int:
     """Apply delivered batches in batch_id order, committing whole batches only.
 
-    Continues from the first batch not in the log. Consecutive batches are
-    applied together while their declared lines fit in one commit; a commit's
-    batches are logged only after its data is written, so a stop never leaves
-    half a batch recorded, and re-applying an unlogged commit changes nothing.
-    With ``stop_after`` the run stops after that many batches, as an
-    interrupted run would. Returns the number of batches applied in this run.
+    Takes every batch that ``batches`` or ``lines`` name and the log doesn't.
+    ``batches_per_commit`` of them are applied together and logged after their
+    data is written, so a stop never leaves half a batch recorded, and applying
+    an unlogged commit again changes nothing. With ``stop_after`` the run stops
+    after that many batches, as an interrupted run would. Returns the number of
+    batches applied in this run.
     """
     base, done = applied_steps(spark, path)
     if not base:
         create_table(spark, path, observations, layout)
-        log_step(spark, path, "base", None)
-    listed = batches.select("batch_id", "declared_rows").orderBy("batch_id").collect()
-    pending = [(int(r["batch_id"]), int(r["declared_rows"] or 0)) for r in listed if int(r["batch_id"]) not in done]
+        log_base(spark, path)
+    named = batches.select("batch_id").unionByName(lines.select("batch_id")).distinct()
+    pending = checkpoint(named.join(done.select("batch_id"), "batch_id", "left_anti"), "pending-batches")
     parsed = feed.parse_lines(lines)
-    applied = 0
-    for commit in plan_commits(pending, max_lines_per_commit, stop_after):
-        apply_lines(spark, path, parsed.where(F.col("batch_id").isin(commit)), layout)
-        log_steps(spark, path, "batch", commit)
-        applied += len(commit)
+    applied, last = 0, None
+    while stop_after is None or applied < stop_after:
+        size = batches_per_commit if stop_after is None else min(batches_per_commit, stop_after - applied)
+        later = pending if last is None else pending.where(F.col("batch_id") > last)
+        commit = [r["batch_id"] for r in later.orderBy("batch_id").limit(size).collect()]
+        if not commit:
+            break
+        apply_lines(path, parsed.where(F.col("batch_id").isin(commit)), layout)
+        _log(spark, path, [("batch", b) for b in commit])
+        applied, last = applied + len(commit), commit[-1]
     return applied
 
 

@@ -45,3 +45,20 @@ UPSERT_STATION_DAY_TABLE_SQL = _merged(
     "WHERE longitude IS NOT NULL AND latitude IS NOT NULL",
 )
 RESUME_FEED_INGEST_SQL = UPSERT_FEED_BATCHES_SQL
+
+REPORT_AFTER_LOAD_SQL = f"""
+WITH merged AS ({UPSERT_STATION_DAY_TABLE_SQL}),
+archived AS (
+  SELECT * FROM observations
+  WHERE station IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station, longitude, latitude, year, month, day ORDER BY ingest_seq DESC) = 1
+),
+old AS (
+  SELECT station, year, month, count(temperature_fahrenheit) AS old_n, avg(CAST(temperature_fahrenheit AS DOUBLE)) AS old_mean
+  FROM archived GROUP BY station, year, month
+)
+SELECT station, year, month, coalesce(any_value(old_n), 0) AS old_n, any_value(old_mean) AS old_mean,
+       count(v) AS n, avg(v) AS mean, min(v) AS min, max(v) AS max, stddev_pop(v) AS std
+FROM (SELECT *, CAST(temperature_fahrenheit AS DOUBLE) AS v FROM merged) LEFT JOIN old USING (station, year, month)
+GROUP BY station, year, month HAVING bool_or(source = 'metar_feed')
+"""

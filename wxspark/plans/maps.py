@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxspark.operators import blend
+from wxspark.plans import ingest
 from wxspark.schema import check_indicator
 from wxspark.sources import tables
 
@@ -45,10 +46,10 @@ def instant_filter(df: DataFrame, when: str, hour: int) -> DataFrame:
 
 
 def scan_instant(observations: DataFrame, indicator: str, when: str, hour: int) -> DataFrame:
-    """Stored reports of one date and hour: station, minute, position and the indicator."""
+    """Stored reports of one date and hour: load order where known, station, minute, position and the indicator."""
     check_indicator(indicator)
     return instant_filter(observations, when, hour).select(
-        "ingest_seq",
+        *[c for c in ("ingest_seq",) if c in observations.columns],
         "station",
         "minute",
         F.col("longitude").cast("double").alias("longitude"),
@@ -102,10 +103,9 @@ def hourly_mean(spark: SparkSession, base_dir: str, indicator: str = "wind_speed
     ).select(*blend.STATION_HOUR_KEY, "value", "readings", "longitude", "latitude")
 
 
-def hourly_snapshot_all(spark: SparkSession, base_dir: str, indicator: str = SNAPSHOT_INDICATOR) -> DataFrame:
-    """The map table for every hour of the archive at once, with a per-hour colour scale."""
-    hourly = blend.hourly_values(tables.observations(spark, base_dir), indicator)
-    return blend.snapshot(hourly).select(
+def snapshot_all(observations: DataFrame, indicator: str = SNAPSHOT_INDICATOR) -> DataFrame:
+    """The map table of every hour of the archive or of a stored table."""
+    return blend.snapshot(blend.hourly_values(observations, indicator)).select(
         *blend.HOUR_KEY,
         "station",
         "value",
@@ -119,6 +119,17 @@ def hourly_snapshot_all(spark: SparkSession, base_dir: str, indicator: str = SNA
     )
 
 
+def hourly_snapshot_all(spark: SparkSession, base_dir: str, indicator: str = SNAPSHOT_INDICATOR) -> DataFrame:
+    """The map table for every hour of the archive at once, with a per-hour colour scale."""
+    return snapshot_all(tables.observations(spark, base_dir), indicator)
+
+
+def map_after_load(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Load the feed into the time table, one report a minute, and map every hour that it holds."""
+    columns = [*blend.STATION_HOUR_KEY, "minute", "longitude", "latitude", SNAPSHOT_INDICATOR]
+    return snapshot_all(ingest.ingest_minute_table(spark, base_dir, path).select(*columns))
+
+
 def snapshot_coverage(spark: SparkSession, base_dir: str, indicator: str = SNAPSHOT_INDICATOR) -> DataFrame:
     """Per hour: stations with a usable value and the least and greatest blended value."""
     hourly = blend.hourly_values(tables.observations(spark, base_dir), indicator)

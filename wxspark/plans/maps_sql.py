@@ -2,6 +2,8 @@
 
 import math
 
+from wxspark.plans.ingest_sql import INGEST_MINUTE_TABLE_SQL
+
 _ORIGIN_Y = math.log(math.tan(math.pi / 4 + math.radians(59.45) / 2))
 
 
@@ -72,3 +74,10 @@ SELECT ingest_seq, station, minute, CAST(longitude AS DOUBLE) AS longitude,
        CAST(latitude AS DOUBLE) AS latitude, CAST(temperature_fahrenheit AS DOUBLE) AS value
 FROM observations WHERE year = 2012 AND month = 1 AND day = 15 AND hour = 12
 """
+
+# The stored time table stands in for the archive; its one report a minute needs no load order.
+MAP_AFTER_LOAD_SQL = f"""
+WITH observations AS (SELECT *, 0 AS ingest_seq FROM ({INGEST_MINUTE_TABLE_SQL})), {_kept("temperature_fahrenheit")}, {_BLEND}
+SELECT year, month, day, hour, station, value, readings, longitude, latitude, {_MAP}
+FROM blended WINDOW h AS (PARTITION BY year, month, day, hour)
+"""

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from wxspark.operators import stats
 from wxspark.operators.nearest import nearest_station as _nearest
 from wxspark.operators.seasonal import decompose
+from wxspark.paths import fresh_dir
+from wxspark.plans import ingest
 from wxspark.sources import tables
 
 INTERVAL_INDICATOR = "dew_point_temperature"
@@ -188,6 +190,33 @@ def monthly_series(
     return s.select("station", "month_start", "position", "mean")
 
 
+# ---- reports on the stored station table -----------------------------------------
+
+
+def revised_months(old: DataFrame, new: DataFrame, indicator: str = YEAR_INDICATOR) -> DataFrame:
+    """Monthly statistics of the months that a load touched, beside their earlier count and mean.
+
+    ``old`` and ``new`` are two states of a station table; ``source`` names
+    where a row of ``new`` comes from. A month counts as touched when ``new``
+    holds a row from elsewhere than the archive, even if its figures stay.
+    """
+    month = ["station", "year", "month"]
+    touched = new.where("source != 'observations'").select(*month).distinct()
+    now = stats.stats_by(new.join(touched, month, "left_semi").withColumn("value", F.col(indicator).cast("double")), month)
+    before = stats.stats_by(old.join(touched, month, "left_semi").withColumn("value", F.col(indicator).cast("double")), month)
+    before = before.select(*month, F.col("n").alias("old_n"), F.col("mean").alias("old_mean"))
+    return now.join(before, month, "left").select(*month, F.coalesce("old_n", F.lit(0)).alias("old_n"), "old_mean", *STAT_COLUMNS)
+
+
+def report_after_load(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Merge the feed into the station table and report temperature for the months it touched."""
+    target = path or fresh_dir(spark, "station-day-reported")
+    layout, columns = ingest.StationDayTable, ["station", "year", "month", "source", YEAR_INDICATOR]
+    ingest.upsert_station_day_table(spark, base_dir, target)
+    old = ingest.read_merged(spark, target, layout, columns, archive_only=True)
+    return revised_months(old, ingest.read_merged(spark, target, layout, columns))
+
+
 # ---- place reports: each query point's nearest catalog station -----------------
 
 

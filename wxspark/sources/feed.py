@@ -14,11 +14,12 @@ copy and counts once. Load order is batch_id, then line_no.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wxspark.paths import checkpoint
 from wxspark.schema import (
-    FEED_CSV_SCHEMA,
+    FEED_FIELDS,
     FEED_TO_REPORT,
     NUMERIC_FEED_FIELDS,
     REPORT_COLUMNS,
@@ -34,39 +35,77 @@ NULL_MARKER = "null"
 _FLOAT_COLUMNS = {name for name, dtype in REPORT_FIELDS if dtype.typeName() == "float"}
 
 
-def read_feed_csv(spark: SparkSession, path: str | list[str], batch_id: int = 1) -> DataFrame:
-    """Read delivered CSV files with a header, every field as text.
+def _csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every record of the CSV files under ``path``: ``file``, ``record`` (0 is the header) and its ``text``.
+
+    Tasks read parts of files, which are cut at line breaks. A line starts a
+    record when the quotes before it in its file are even in number; it is
+    counted within its part, and the parts' sums give the state in which each
+    part starts. Only records of several lines are put together from rows.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+    lines = lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"),
+        ((F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2).alias("odd"),
+    )
+    part = Window.partitionBy("file", "start").orderBy("at")
+    lines = lines.withColumn("inside", (F.sum("odd").over(part) - F.col("odd")) % 2)
+    lines = lines.withColumns({"inside_lines": F.sum("inside").over(part), "lines": F.row_number().over(part)})
+
+    parts = lines.groupBy("file", "start").agg((F.sum("odd") % 2).alias("turns"), F.sum("inside").alias("n_inside"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("start")
+    parts = parts.withColumn("opened", (F.sum("turns").over(earlier) - F.col("turns")) % 2)
+    begun = F.when(F.col("opened") == 0, F.col("n") - F.col("n_inside")).otherwise(F.col("n_inside"))
+    parts = parts.select("file", "start", "opened", (F.sum(begun).over(earlier) - begun).alias("records"))
+
+    begun = F.when(F.col("opened") == 0, F.col("lines") - F.col("inside_lines")).otherwise(F.col("inside_lines"))
+    placed = lines.join(parts, ["file", "start"]).select(
+        "file", (F.col("records") + begun - 1).alias("record"), "start", "at", "value", ((F.col("inside") == F.col("opened")) & (F.col("odd") == 0)).alias("whole")
+    )
+    pieces = F.array_sort(F.collect_list(F.struct("start", "at", "value")))
+    joined = placed.where("not whole").groupBy("file", "record").agg(F.array_join(pieces["value"], "\n").alias("text"))
+    records = placed.where("whole").select("file", "record", F.col("value").alias("text")).unionByName(joined)
+    # A carriage return at the end belongs to the line break: within a field it would stand before a quote.
+    return records.select("file", "record", F.regexp_replace("text", "\r$", "").alias("text")).where("text != ''")
 
-    Columns are bound by header name, not position, so a file with reordered
-    columns still loads; every field is read as a string (no inference) and
-    the result has the declared all-text feed schema. Each file is a delivery:
-    files get ``batch_id``, ``batch_id`` + 1, ... in the order of their paths.
-    ``line_no`` numbers a file's data lines from 1.
 
-    Tasks read parts of files. A line's number is its place in its part plus
-    the lines of the file's earlier parts, so no file goes through one task.
+def read_feed_csv(spark: SparkSession, path: str | list[str], batch_id: int = 1) -> DataFrame:
+    """Lines of delivered CSV files with a header, every field as text.
+
+    Fields are found by the names in each file's own header, in any order, and
+    further columns are ignored; a file that lacks a field raises ValueError.
+    Quoted fields may hold commas, line breaks and doubled quotes; spaces and
+    empty text stay as they are, and fields absent at a line's end are empty.
+    Each file is a delivery: files get ``batch_id``, ``batch_id`` + 1, ... in
+    the order of their paths. ``line_no`` numbers a file's data lines from 1;
+    blank lines count, but aren't returned.
     """
-    from pyspark.sql import Window
-
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    missing = [f for f in FEED_CSV_SCHEMA.fieldNames() if f not in raw.columns]
-    if missing:
-        raise ValueError(f"feed file lacks fields {missing}")
-    lines = raw.select(
-        *[F.col(f).cast("string").alias(f) for f in FEED_CSV_SCHEMA.fieldNames()],
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-    ).withColumn("_place", F.monotonically_increasing_id())
-    parts = lines.groupBy("_file", "_start").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
-    earlier = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_start")) - F.col("_lines")
-    parts = parts.select(
-        "_file",
-        "_start",
-        (earlier - F.col("_first") + 1).alias("_shift"),
-        (F.dense_rank().over(Window.orderBy("_file")) + batch_id - 1).cast("long").alias("batch_id"),
+    records = checkpoint(_csv_records(spark, path), "csv-records")
+    options = {"quote": '"', "escape": '"', "lineSep": "\n", "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+    def fields(width: int):
+        row = F.from_csv("text", F.lit(", ".join(f"c{i} string" for i in range(width))), options)
+        return row, F.array(*[F.coalesce(F.col(f"row.c{i}"), F.lit("")) for i in range(width)])
+
+    headers = records.where("record = 0")
+    width = (headers.agg(F.max(F.length("text") - F.length(F.replace("text", F.lit(","), F.lit(""))))).first()[0] or 0) + 1
+    row, values = fields(width)
+    # One row per file goes through this window, not the files' lines.
+    delivery = (F.row_number().over(Window.orderBy("file")) + batch_id - 1).cast("long")
+    names = headers.select("file", delivery.alias("batch_id"), row.alias("row")).select("file", "batch_id", values.alias("names"))
+    wanted = F.array(*[F.lit(f) for f in FEED_FIELDS])
+    names = checkpoint(names.withColumn("names", F.transform("names", lambda n: F.btrim(F.replace(n, F.lit("\ufeff"), F.lit(""))))), "csv-headers")
+    short = names.select("file", F.array_except(wanted, "names").alias("missing")).where(F.size("missing") > 0).first()
+    if short:
+        raise ValueError(f"{short['file']} lacks the fields {short['missing']}")
+    places = names.select("file", "batch_id", F.transform(wanted, lambda f: F.array_position("names", f).cast("int")).alias("places"))
+    lines = records.where("record > 0").select("file", "record", row.alias("row")).select("file", F.col("record").cast("int").alias("line_no"), values.alias("values"))
+    return lines.join(places, "file").select(
+        *[F.element_at("values", F.col("places")[i]).alias(f) for i, f in enumerate(FEED_FIELDS)], "line_no", "batch_id"
     )
-    numbered = lines.join(parts, ["_file", "_start"])
-    return numbered.select(*FEED_CSV_SCHEMA.fieldNames(), (F.col("_place") + F.col("_shift")).cast("int").alias("line_no"), "batch_id")
 
 
 def null_marker(c: str) -> Column:

@@ -1,4 +1,4 @@
-"""Stored report tables on Parquet: layouts, reads and keyed upserts.
+"""Stored report tables on Parquet: two layouts that loads append to.
 
 Two layouts serve the two kinds of question:
 
@@ -13,17 +13,21 @@ Rows are rebalanced on the folder partition columns before writing (the
 and large, and adaptive execution splits a busy folder (a hub station, a
 busy month) over several tasks instead of one.
 
-An upsert rewrites only the partitions its new rows touch, with Spark's
-dynamic partition overwrite. Every stored row keeps its load order
-(``_rank``, ``_seq``, ``_line``): archive rows rank before feed lines, then
-ingest sequence or (batch, line). The newest row per key wins, so applying
-the same rows twice leaves the table unchanged. A table has a single writer;
-an upsert is atomic per partition, not across partitions.
+Tables only grow: a load or a merge appends its rows, and readers take the
+newest row of each key. A merge so writes as much as was delivered, wherever
+its lines fall in time. Nothing stored is rewritten, so a stop at any moment
+loses no row, and applying the same rows twice changes nothing. From time to
+time :func:`fold` writes the newest rows alone to a new folder, which then
+takes the table's place.
+
+Every stored row keeps its load order; merged tables use ``_rank``, ``_seq`` and
+``_line``: archive rows rank before feed lines, then ingest sequence or (batch,
+line).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,46 +36,41 @@ from wxspark.operators.dedupe import last_per_key
 
 ORDER = ["_rank", "_seq", "_line"]
 TIME_SORT = ["year", "month", "day", "hour", "minute"]
-#: Folder columns of the two layouts, and the SQL that gives a row's value.
-STATION_FOLDERS = {"station_folder": "coalesce(concat('s-', station), 'none')"}
-MONTH_FOLDERS = {"year": "year", "month": "month"}
 
 
-def _writer(df: DataFrame, mode: str):
-    if mode == "overwrite_dynamic":
-        return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return df.write.mode(mode)
+def write_station_table(df: DataFrame, path: str) -> None:
+    """Append ``df`` with a folder for each station, each file sorted by time."""
+    placed = df.withColumn("station_folder", F.expr("coalesce(concat('s-', station), 'none')"))
+    ordered = placed.hint("rebalance", "station_folder").sortWithinPartitions("station_folder", *TIME_SORT)
+    ordered.write.mode("append").partitionBy("station_folder").parquet(path)
 
 
-def write_station_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` with a folder for each station, each sorted by time.
+def write_time_table(df: DataFrame, path: str) -> None:
+    """Append ``df`` partitioned by year and month, each file sorted down to the minute."""
+    ordered = df.hint("rebalance", "year", "month").sortWithinPartitions(*TIME_SORT)
+    ordered.write.mode("append").partitionBy("year", "month").parquet(path)
 
-    ``mode="overwrite_dynamic"`` replaces only the station folders written.
-    """
-    placed = df.withColumns({c: F.expr(value) for c, value in STATION_FOLDERS.items()})
-    ordered = placed.hint("rebalance", *STATION_FOLDERS).sortWithinPartitions(*STATION_FOLDERS, *TIME_SORT)
-    _writer(ordered, mode).partitionBy(*STATION_FOLDERS).parquet(path)
 
+def read_table(
+    spark: SparkSession, path: str, columns: Sequence[str], schema, key: Sequence[str], order: Sequence[str] = ORDER, state: str | None = None
+) -> DataFrame:
+    """The newest row of each ``key``, with ``columns`` in the given order.
 
-def write_time_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` partitioned by year and month, sorted down to the minute.
+    ``state``, a condition on the load order, gives an earlier state of the
+    table: only rows that meet it count.
 
-    ``mode="overwrite_dynamic"`` replaces only the year-month partitions written.
+    Only these columns, the key and the load order are read, and filters on key
+    columns reach the scan. The declared schema keeps
+    partition values as stored (no type inference turns a station code into a
+    number).
     """
-    ordered = df.hint("rebalance", "year", "month").sortWithinPartitions(*TIME_SORT)
-    _writer(ordered, mode).partitionBy(*MONTH_FOLDERS).parquet(path)
+    rows = spark.read.schema(schema).parquet(path).where(state or "true")
+    return last_per_key(rows.select(*dict.fromkeys([*key, *columns, *order])), key, order).select(*columns)
 
 
-def read_table(spark: SparkSession, path: str, columns: Sequence[str], schema=None) -> DataFrame:
-    """Read a stored table with its declared schema, columns in the given order.
-
-    Declaring the schema keeps partition values as stored (no type inference
-    turns a station code into a number).
-    """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path).select(*columns)
+def fold(spark: SparkSession, path: str, target: str, schema, key: Sequence[str], writer, order: Sequence[str] = ORDER) -> None:
+    """Write the newest row of each key of the table at ``path`` to the new table ``target``."""
+    writer(read_table(spark, path, [f.name for f in schema.fields], schema, key, order), target)
 
 
 def with_order(df: DataFrame, rank: int, seq: str, line: str | None = None) -> DataFrame:
@@ -83,38 +82,3 @@ def with_order(df: DataFrame, rank: int, seq: str, line: str | None = None) -> D
             "_line": (F.col(line) if line else F.lit(0)).cast("long"),
         }
     )
-
-
-def upsert(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    key: Sequence[str],
-    folders: Mapping[str, str],
-    schema,
-    writer,
-) -> list[tuple]:
-    """Merge ``updates`` into the table at ``path``, rewriting only touched partitions.
-
-    ``updates`` carries the table's columns including the order columns;
-    ``folders`` is the layout's ``STATION_FOLDERS`` or ``MONTH_FOLDERS``.
-    Returns the touched partition values (small metadata: one tuple per
-    partition).
-    """
-    touched = [tuple(r) for r in updates.select(*[F.expr(value).alias(c) for c, value in folders.items()]).distinct().collect()]
-    if not touched:
-        return []
-    if len(folders) == 1:
-        cond = F.col(*folders).isin([v[0] for v in touched])
-    else:
-        cond = F.lit(False)
-        for values in touched:
-            part = F.lit(True)
-            for c, v in zip(folders, values):
-                part = part & (F.col(c) == F.lit(v))
-            cond = cond | part
-    current = spark.read.schema(schema).parquet(path).where(cond)
-    cols = [f.name for f in schema.fields]
-    merged = last_per_key(current.select(*cols).unionByName(updates.select(*cols)), key, ORDER)
-    writer(merged.select(*cols), path, "overwrite_dynamic")
-    return touched

@@ -15,8 +15,8 @@ Results are kept exactly once across restarts:
 * monthly statistics and late lines write their few columns of each line to
   an epoch partition the same way, and are reduced on read, where copies of a
   line are dropped;
-* the station-minute merge applies each micro-batch as an idempotent keyed
-  upsert, so a replayed epoch changes nothing.
+* the station-minute merge appends each micro-batch to a table whose newest
+  rows count, so a replayed epoch changes nothing.
 
 Every query is started with ``availableNow``: it processes what has landed
 and stops, and a later run continues from its checkpoint.
@@ -91,7 +91,7 @@ def merge_stream(
     """Apply landed deliveries to the station-minute table, quarantining rejected lines.
 
     The table is created from ``observations`` on the first run. Each
-    micro-batch is upserted (newest report per station-minute wins) and its
+    micro-batch is merged (newest report per station-minute wins) and its
     rejected lines are written under the epoch in the quarantine folder.
     """
     base, _ = ingest.applied_steps(spark, table)
@@ -99,13 +99,12 @@ def merge_stream(
         if observations is None:
             raise ValueError("the first run needs the archive to create the table")
         ingest.create_table(spark, table, observations, ingest.StationMinuteTable)
-        ingest.log_step(spark, table, "base", None)
+        ingest.log_base(spark, table)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
         lines = feed.distinct_lines(batch)
         _write_epoch(feed.rejected_lines(lines), quarantine, epoch_id)
-        ingest.apply_lines(session, table, feed.parse_lines(lines, dedupe=False), ingest.StationMinuteTable)
+        ingest.apply_lines(table, feed.parse_lines(lines, dedupe=False), ingest.StationMinuteTable)
 
     _run(feed_line_stream(spark, landing).writeStream.foreachBatch(apply), checkpoint, "feed_to_station_minute")
 
