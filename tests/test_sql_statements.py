@@ -14,6 +14,8 @@ from wxspark.plans import (
     maps_sql,
     reports,
     reports_sql,
+    weather,
+    weather_sql,
 )
 
 CASES = {
@@ -139,6 +141,10 @@ CASES = {
         ingest_sql.UPSERT_FEED_BATCHES_SQL,
         ["station", "year", "month", "day", "hour", "minute"],
     ),
+    "flight_category_hours": (weather.flight_category_hours, weather_sql.FLIGHT_CATEGORY_HOURS_SQL, ["station", "month", "hour"]),
+    "rainfall_report": (weather.rainfall_report, weather_sql.RAINFALL_REPORT_SQL, ["station", "year", "month"]),
+    "station_temperature_trend": (weather.station_temperature_trend, weather_sql.STATION_TEMPERATURE_TREND_SQL, ["station"]),
+    "repair_feed_lines": (ingest.repair_feed_lines, ingest_sql.REPAIR_FEED_LINES_SQL, ["station", "year", "month", "day", "hour", "minute"]),
     "report_after_load": (reports.report_after_load, ingest_sql.REPORT_AFTER_LOAD_SQL, ["station", "year", "month"]),
     "map_after_load": (maps.map_after_load, maps_sql.MAP_AFTER_LOAD_SQL, ["year", "month", "day", "hour", "station"]),
     "upsert_station_day_table": (

@@ -42,7 +42,7 @@ from wxspark.operators.dedupe import (
     last_per_station_minute,
 )
 from wxspark.paths import checkpoint, fresh_dir
-from wxspark.sources import feed, store, tables
+from wxspark.sources import feed, repair, store, tables
 
 LOADED_COLUMNS = S.REPORT_COLUMNS + ["batch_id", "line_no"]
 LOADED_SCHEMA = T.StructType(
@@ -95,6 +95,25 @@ def ingest_station_minute_table(spark: SparkSession, base_dir: str, path: str |
     return store.read_table(spark, target, LOADED_COLUMNS, LOADED_SCHEMA, STATION_MINUTE_KEY, LINE_ORDER)
 
 
+REPAIRED_SCHEMA = T.StructType([*LOADED_SCHEMA.fields, T.StructField("repaired", T.BooleanType())])
+
+
+def repair_feed_lines(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Load the feed with repaired times and station codes; returns the rows that a repair brought in.
+
+    The station-minute table goes to ``path`` and the lines that stay rejected
+    to ``<path>_rejected``.
+    """
+    target = path or fresh_dir(spark, "repaired-table")
+    lines = feed.distinct_lines(tables.feed_lines(spark, base_dir))
+    lines = checkpoint(repair.repair_lines(lines, tables.station_list(spark, base_dir)), "repaired-lines")
+    feed.rejected_lines(lines).write.mode("append").parquet(f"{target}_rejected")
+    parsed = feed.parse_lines(lines, dedupe=False, keep=("repaired",))
+    store.write_time_table(last_per_key(parsed, STATION_MINUTE_KEY, LINE_ORDER), target)
+    loaded = store.read_table(spark, target, [*LOADED_COLUMNS, "repaired"], REPAIRED_SCHEMA, STATION_MINUTE_KEY, LINE_ORDER)
+    return loaded.where("repaired").drop("repaired")
+
+
 # ---- CSV deliveries --------------------------------------------------------------
 
 DELIVERED_ORDER = ["loaded_at", *LINE_ORDER]

@@ -62,3 +62,30 @@ SELECT station, year, month, coalesce(any_value(old_n), 0) AS old_n, any_value(o
 FROM (SELECT *, CAST(temperature_fahrenheit AS DOUBLE) AS v FROM merged) LEFT JOIN old USING (station, year, month)
 GROUP BY station, year, month HAVING bool_or(source = 'metar_feed')
 """
+
+# The feed with its repairs takes the place of the feed table for the statement of the plain load.
+REPAIR_FEED_LINES_SQL = f"""
+WITH raw AS (SELECT * FROM metar_feed QUALIFY row_number() OVER (PARTITION BY batch_id, line_no) = 1),
+parts AS (
+  SELECT *, regexp_extract(valid, '^([0-9]+)-([0-9]+)-([0-9]+) [0-9]+:[0-9]+', ['y', 'm', 'd']) AS v,
+         regexp_extract(metar, '^\\s*\\S+\\s+([0-9][0-9])([0-9][0-9])([0-9][0-9])Z(\\s|$)', ['d', 'h', 'i']) AS t,
+         CASE WHEN station IS NULL OR station = 'null' THEN regexp_extract(metar, '^\\s*(\\S+)', 1)
+              ELSE upper(regexp_replace(station, '^\\s+|\\s+$', '', 'g')) END AS meant
+  FROM raw
+),
+fixed AS (
+  SELECT * EXCLUDE (v, t, meant),
+         CASE WHEN meant IN (SELECT station FROM station_list) THEN meant ELSE station END AS new_station,
+         CASE WHEN regexp_matches(valid, '^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+')
+              THEN regexp_replace(valid, '^([0-9]+)/([0-9]+)/([0-9]+) ', '\\3-\\2-\\1 ')
+              WHEN v.y <> '' AND try_cast(v.y || '-' || v.m || '-01' AS DATE) IS NOT NULL
+               AND try_cast(v.y || '-' || v.m || '-' || v.d AS DATE) IS NULL
+               AND try_cast(v.y || '-' || v.m || '-' || t.d || ' ' || t.h || ':' || t.i || ':00' AS TIMESTAMP) IS NOT NULL
+              THEN v.y || '-' || v.m || '-' || t.d || ' ' || t.h || ':' || t.i
+              ELSE valid END AS new_valid
+  FROM parts
+),
+metar_feed AS (SELECT * EXCLUDE (station, valid, new_station, new_valid), new_station AS station, new_valid AS valid FROM fixed)
+SELECT loaded.* FROM ({INGEST_STATION_MINUTE_TABLE_SQL}) loaded JOIN fixed USING (batch_id, line_no)
+WHERE fixed.station IS DISTINCT FROM new_station OR fixed.valid IS DISTINCT FROM new_valid
+"""

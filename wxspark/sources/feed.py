@@ -155,8 +155,8 @@ def _typed(feed: str, column: str, strict: bool) -> Column:
     return F.when(is_number(feed), F.col(feed).cast("float")).alias(column)
 
 
-def parse_lines(lines: DataFrame, strict: bool = False, dedupe: bool = True) -> DataFrame:
-    """Typed report rows of the kept feed lines: batch_id, line_no, 35 report columns.
+def parse_lines(lines: DataFrame, strict: bool = False, dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed report rows of the kept feed lines: batch_id, line_no, 35 report columns, and the columns ``keep``.
 
     No de-duplication by report key; only copies of the same line collapse.
     With ``strict`` a bad numeric token raises instead of loading as NULL.
@@ -170,7 +170,7 @@ def parse_lines(lines: DataFrame, strict: bool = False, dedupe: bool = True) ->
             out.append(F.col(f"_{name}").alias(name))
         else:
             out.append(cols[name])
-    return checked.select(*out)
+    return checked.select(*out, *keep)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
