@@ -2,9 +2,10 @@
 
 import itertools
 import random
+import time
 
 from wxspark.llm import queries
-from wxspark.llm.main_text import extract_main_text, main_text, minimum_cut
+from wxspark.llm.main_text import content_cost, extract_main_text, main_text, minimum_cut, read_blocks
 
 LONG = "This paragraph is long enough to look like the text of an article, with commas, and some more words."
 
@@ -26,6 +27,26 @@ def test_page_without_article_element():
     assert main_text(page) == f"{LONG} {LONG}"
 
 
+def test_names_of_subjects_and_words_in_attributes():
+    wordpress = f'<body><div class="post-12 post type-post hentry category-news tag-politics"><p>{LONG}</p><p>Short.</p></div><div class="tag-links">Politics</div>'
+    assert main_text(wordpress) == f"{LONG} Short."
+    assert main_text(f'<article data-title="The hidden city" title=\'display: none\'><p>{LONG}</p></article>') == LONG
+    assert main_text(f'<article><p hidden>{LONG}</p><p style="display:none">x</p><p aria-hidden=true>y</p><p>Seen.</p></article>') == "Seen."
+
+
+def test_neighbours_correct_the_classifier():
+    blocks = read_blocks(f"<body><div>{LONG}</div><div>Yes.</div><div>{LONG}</div>")
+    assert [content_cost(*x) > 0 for x in blocks] == [True, False, True]
+    assert main_text(f"<body><div>{LONG}</div><div>Yes.</div><div>{LONG}</div>") == f"{LONG} Yes. {LONG}"
+
+
+def test_a_page_of_very_many_blocks():
+    started = time.monotonic()
+    section = f'<div class="menu"><a href=x>Home</a></div><div class="text">{LONG}</div><div class="text">Yes.</div><div class="ad">Buy.</div>'
+    assert main_text(f"<body>{section * 10_000}").count("commas") == 10_000
+    assert time.monotonic() - started < 30
+
+
 def test_broken_and_empty_pages():
     assert main_text(None) == main_text("") == main_text("<html></html>") == main_text("<nav>x</nav>") == ""
     assert main_text(f"<article><p>{LONG} 1 < 2 <b>open") == f"{LONG} 1 < 2 open"

@@ -22,10 +22,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL
 )
-MARKS = re.compile(r"(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?")
+#: Attributes whose values name an element's part in the page.
+NAMING = ("class", "id", "role", "itemprop", "aria-label")
 #: Class names that tell of another part of the page, like "with-sidebar".
 ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:no|with|has|without)[-_][a-z_-]+")
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+#: Class names that tell of an article's subject or kind, like "tag-politics"; lists of tags are no such names.
+SUBJECT = re.compile(r"(?<![\w-])(?:tag|category|format|type|status|author)-(?!lists?\b|links?\b|clouds?\b|items?\b)[\w-]+")
+UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 #: Elements whose content is no text of the page.
 SILENT = {"script", "style", "noscript", "template", "textarea", "select", "iframe", "svg", "math", "object", "head", "title", "button", "canvas", "audio", "video"}
@@ -113,16 +117,17 @@ def read_blocks(html: str) -> list[tuple[str, Block]]:
                 if stack[i][0] in CONTAINERS:
                     break
         _, _, main, apart, silent = stack[-1]
-        attrs = found["attrs"]
-        marks = ABOUT_OTHERS.sub("", " ".join("".join(x) for x in MARKS.findall(attrs)).lower()) if "=" in attrs else ""
+        attrs = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(found["attrs"])}
+        marks = SUBJECT.sub("", ABOUT_OTHERS.sub("", " ".join(attrs[x] for x in NAMING if x in attrs).lower()))
         number += 1
         is_main = tag in ("article", "main") or bool(marks and MAIN_MARKS.search(marks))
         is_apart = bool(tag not in ("html", "body", "article", "main") and marks and APART_MARKS.search(marks))
         if tag in APART and not (tag == "header" and main):  # an article's own header holds its title
             is_apart = True
-        if attrs.endswith("/"):
+        if found["attrs"].endswith("/"):
             continue
-        silent = silent or tag in SILENT or bool(attrs and HIDDEN.search(attrs))
+        unseen = "hidden" in attrs or attrs.get("aria-hidden", "").lower() == "true" or bool(UNSEEN.search(attrs.get("style", "")))
+        silent = silent or tag in SILENT or unseen
         stack.append((tag, number, main or is_main, apart or is_apart, silent))
         links += tag == "a"
         if tag in RAW:
@@ -163,36 +168,51 @@ def smoothness(blocks: list[Block]) -> dict[tuple[int, int], float]:
 def minimum_cut(costs: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
     """Which nodes stay with the source: positive costs join a node to the source, negative ones to the sink.
 
-    Flow goes along shortest paths with capacity left, until there are none.
+    Each node on the sink's side searches the nearest source with flow left,
+    until its cost is paid or none can be reached. Nodes that a vain search
+    has seen stay out of reach, as later flow changes nothing there, so they
+    are not searched again and long pages take time in proportion.
     """
     left = list(costs)
     room: list[dict[int, float]] = [{} for _ in costs]
     for (a, b), capacity in edges.items():
         room[a][b] = room[a].get(b, 0.0) + capacity
         room[b][a] = room[b].get(a, 0.0) + capacity
-    while True:
-        came = {i: i for i, c in enumerate(left) if c > 1e-12}
-        queue, sink = deque(came), -1
-        while queue and sink < 0:
-            a = queue.popleft()
-            for b, capacity in room[a].items():
-                if capacity > 1e-12 and b not in came:
-                    came[b] = a
-                    if left[b] < -1e-12:
-                        sink = b
-                        break
-                    queue.append(b)
-        if sink < 0:
-            return [i in came for i in range(len(costs))]
-        path = [sink]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(-left[sink], left[path[-1]], *(room[a][b] for b, a in zip(path, path[1:])))
-        left[sink] += flow
-        left[path[-1]] -= flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+    cut_off: set[int] = set()
+    for sink in range(len(costs)):
+        while left[sink] < -1e-12 and sink not in cut_off:
+            onward = {sink: sink}
+            queue, source = deque([sink]), -1
+            while queue and source < 0:
+                b = queue.popleft()
+                for a in room[b]:
+                    if room[a][b] > 1e-12 and a not in onward and a not in cut_off:
+                        onward[a] = b
+                        if left[a] > 1e-12:
+                            source = a
+                            break
+                        queue.append(a)
+            if source < 0:
+                cut_off.update(onward)
+                break
+            path = [source]
+            while path[-1] != sink:
+                path.append(onward[path[-1]])
+            flow = min(-left[sink], left[source], *(room[a][b] for a, b in zip(path, path[1:])))
+            left[sink] += flow
+            left[source] -= flow
+            for a, b in zip(path, path[1:]):
+                room[a][b] -= flow
+                room[b][a] += flow
+    reached = {i for i, c in enumerate(left) if c > 1e-12}
+    queue = deque(reached)
+    while queue:
+        a = queue.popleft()
+        for b, capacity in room[a].items():
+            if capacity > 1e-12 and b not in reached:
+                reached.add(b)
+                queue.append(b)
+    return [i in reached for i in range(len(costs))]
 
 
 def main_text(html: str | None) -> str:
