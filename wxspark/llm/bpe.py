@@ -30,7 +30,7 @@ BLOCK_BYTES = 16 << 20
 BUCKETS = 4096
 
 
-def _read_block(block: pa.RecordBatch, text_col: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+def _read_block(block: pa.RecordBatch, id_col: str, text_col: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """A block's key, words per text, word numbers, and its distinct words by bucket with the buckets' ends.
 
     Words are what stands between ASCII white space: the tokenizer drops white
@@ -45,15 +45,17 @@ def _read_block(block: pa.RecordBatch, text_col: str) -> tuple[int, np.ndarray,
     codes = number[words.indices.to_numpy()] if len(order) else np.empty(0, np.int32)
     ends = np.searchsorted(bucket[order], np.arange(BUCKETS), side="right")
     distinct = words.dictionary.take(pa.array(order))
+    # The ids tell blocks of copies apart, which would all meet in one group otherwise.
     digest = hashlib.blake2b(codes.tobytes(), digest_size=8)
+    digest.update(repr(block[id_col].to_pylist()).encode())
     for part in distinct.buffers()[1:]:
         digest.update(part)
     return int.from_bytes(digest.digest(), "little", signed=True), pc.list_value_length(lists).to_numpy(), codes, ends, distinct
 
 
-def _block_words(batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+def _block_words(batches: Iterable[pa.RecordBatch], id_col: str, text_col: str) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, text_col, BLOCK_BYTES):
-        key, _, _, ends, distinct = _read_block(block, text_col)
+        key, _, _, ends, distinct = _read_block(block, id_col, text_col)
         joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), distinct), "\n")
         used = np.flatnonzero(np.diff(ends, prepend=0))
         yield pa.RecordBatch.from_arrays(
@@ -63,7 +65,7 @@ def _block_words(batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[p
 
 def _block_codes(batches: Iterable[pa.RecordBatch], id_col: str, text_col: str) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, text_col, BLOCK_BYTES):
-        key, lengths, codes, _, _ = _read_block(block, text_col)
+        key, lengths, codes, _, _ = _read_block(block, id_col, text_col)
         packed = pa.compress(codes.tobytes(), codec="zstd", asbytes=True)
         whole = pa.array([0, block.num_rows], pa.int32())
         yield pa.RecordBatch.from_arrays(
@@ -136,7 +138,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
     """
     slim = docs.select(id_col, text_col)
     narrow = np.min_scalar_type(max(Tokenizer.from_str(tokenizer_json).get_vocab(with_added_tokens=True).values())).str
-    words = slim.mapInArrow(lambda it: _block_words(it, text_col), "bucket int, block long, words string")
+    words = slim.mapInArrow(lambda it: _block_words(it, id_col, text_col), "bucket int, block long, words string")
     encoded = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         lambda it: _encode_words(it, tokenizer_json), "block long, bucket int, counts binary, tokens binary"
     )
