@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -127,6 +128,8 @@ def test_any_value_after_a_word_for_secrets(spark):
         "{'api-key': 'abcd-efgh'}": "{'api-key': '[SECRET]'}",
         "pwd=x!me@host.example9!": "pwd=[SECRET]",
         "colour = greenish, title: extraordinary": "colour = greenish, title: extraordinary",
+        "Password: required for all users": "Password: required for all users",
+        "Password: hunter22 for all users": "Password: [SECRET] for all users",
     }
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in personal_data.redact(personal_data.find_personal_data(docs)).collect()}
@@ -141,6 +144,24 @@ def test_known_secrets_teach_other_introducing_words(spark):
     assert {r.text for r in personal_data.redact(found).collect()} == {"password = [SECRET] end", "badge = [SECRET] end"}
 
 
+def test_documents_teach_words_that_no_seed_names(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    # A made-up value of a form that is no seed, after a word that only the documents' secrets introduce.
+    more = spark.createDataFrame([(-1, "so token = Qx7-aa91-Zt end")], "doc_id long, text string")
+    assert [r.spans for r in personal_data.find_personal_data(more).collect()] == [[]]
+    found = personal_data.find_personal_data(docs.unionByName(more)).where("doc_id = -1").first()
+    assert [tuple(x) for x in found.spans] == [("secret", 11, 22)]
+
+
+def test_a_text_of_very_many_numbers(spark):
+    rows = [(1, "1.2.3.4 +4412345678 7 " * 100_000)]
+    started = time.monotonic()
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).first()
+    assert time.monotonic() - started < 60
+    assert len(found.spans) == 200_000
+    assert tuple(found.spans[99_999]) == ("ip", 22 * 99_999, 22 * 99_999 + 7)
+
+
 def test_redaction_of_touching_and_overlapping_spans(spark):
     rows = [(1, "+1 1.2.3.40 é a@b.cd", "x"), (2, "plain", "y")]
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, lang string"))

@@ -49,18 +49,20 @@ FORMATS = [
     ),
 ]
 
-#: Words that introduce secrets, also as the end of a longer name, and forms of well-known access keys.
-#: Values found by them are secrets, and the seeds for further patterns.
-SEED_CUE = r"(?i:[a-z0-9_]*(?:password|passwd|pwd|passphrase|secret|token|(?:api|access|secret|private|auth)[_-]?key)[0-9]*)"
-SEED_FORM = r"^(?:AKIA|ASIA)[0-9A-Z]{16}$"
+#: Seeds: values after words that introduce nothing but secrets, also as the end of a longer name, and values that
+#: nobody writes by hand: well-known access keys and long digests. Other words, like "token", are learnt from these.
+SEED_CUE = r"(?i:[a-z0-9_]*(?:password|passwd|pwd|passphrase|secret|(?:api|access|secret|private|auth)[_-]?key)[0-9]*)"
+SEED_FORM = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,})$"
 
 #: What stands between an introducing word and its value, quotes included.
 SIGN = r"[\x22\x27]? ?[=:] ?[\x22\x27]?"
+#: The same before a value that may be a plain word: after a colon it is quoted, as "Password: required" is no secret.
+PLAIN_SIGN = r"(?:[\x22\x27]? ?= ?[\x22\x27]?|[\x22\x27]? ?: ?(?:[\x22\x27]|(?=[^\s\x22\x27]*[0-9])))"
 
 #: Any value of four characters or more after a word for secrets, up to white space or a quote and without closing
 #: punctuation; a value with a digit after another word; or a run of letters and digits by itself.
 CANDIDATE = (
-    rf"(?<![A-Za-z0-9_])(?:{SEED_CUE}{SIGN}[^\s\x22\x27]{{3,}}[^\s\x22\x27.,;:)\]}}]"
+    rf"(?<![A-Za-z0-9_])(?:{SEED_CUE}{PLAIN_SIGN}[^\s\x22\x27]{{3,}}[^\s\x22\x27.,;:)\]}}]"
     rf"|[A-Za-z_]{{2,32}}+{SIGN}(?=[A-Za-z0-9_+/.-]*[0-9])[A-Za-z0-9_+/.-]{{6,}}+"
     r"|(?=[A-Za-z]*+[0-9]++[A-Za-z]++[0-9])[A-Za-z0-9]{16,}+)"
 )
