@@ -9,6 +9,7 @@ a reader of a few documents reads only their blocks.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from wxspark.llm.arrow_text import binary_rows, encode_each, gather, plain, text
 BLOCK_BYTES = 4 << 20
 #: Ids per group: with 64 of them, a group is as many 64-bit words as an id has bits.
 GROUP = 64
-#: Pieces whose ids a task keeps, under 100 MB.
+#: Pieces whose ids a worker keeps, under 100 MB.
 REMEMBERED = 500_000
 
 
@@ -76,6 +77,12 @@ class PieceEncoder:
         return [self.known[x] for x in pieces]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this worker process; its later tasks meet most pieces again."""
+    return PieceEncoder(Tokenizer.from_str(tokenizer_json))
+
+
 def encode_texts(texts: pa.Array, encoder: PieceEncoder, special: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, each with ``end_id`` after it, and the texts' ends.
 
@@ -105,8 +112,8 @@ def encode_texts(texts: pa.Array, encoder: PieceEncoder, special: list[str], end
 
 
 def _pack_blocks(batches: Iterable[pa.RecordBatch], id_col: str, text_col: str, tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    encoder = PieceEncoder(tokenizer)
+    encoder = worker_encoder(tokenizer_json)
+    tokenizer = encoder.tokenizer
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     width = max(end_id, *tokenizer.get_vocab(with_added_tokens=True).values()).bit_length()
     part, before = TaskContext.get().partitionId(), 0
