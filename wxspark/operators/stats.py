@@ -109,15 +109,14 @@ def with_bands(stats: DataFrame) -> DataFrame:
 
 
 def month_year_matrix(
-    monthly: DataFrame, keys: Sequence[str] = ("station",), fill: float | None = 0.0, flag: str = "hole"
+    monthly: DataFrame, keys: Sequence[str] = ("station",), fill: float | None = 0.0
 ):
     """Long-form month-by-year matrix of monthly means.
 
     For each key, the rows are every calendar month with data in some year
     crossed with every year with data in some month; a hole gets ``fill`` and
-    ``filled = true`` (with ``flag="data"`` the flag is inverted: ``filled``
-    then tells that the cell holds a mean). The grid per key is at most 12 x its number of years,
-    and is built from per-key month and year sets, not from pairs of rows.
+    ``filled = true``. The grid per key is at most 12 x its number of years, and
+    is built from per-key month and year sets, not from pairs of rows.
     """
     keys = list(keys)
     axes = monthly.groupBy(*keys).agg(
@@ -133,7 +132,7 @@ def month_year_matrix(
         "month",
         "year",
         value.alias("value"),
-        (F.col("mean").isNull() if flag == "hole" else F.col("mean").isNotNull()).alias("filled"),
+        F.col("mean").isNull().alias("filled"),
     )
 
 

@@ -170,12 +170,8 @@ def month_year_matrix(
     indicator: str = INTERVAL_INDICATOR,
     years: tuple[int, int] = INTERVAL_YEARS,
 ) -> DataFrame:
-    """Month-by-year matrix of monthly means per station in long form, holes as 0.
-
-    Here ``filled`` tells that the cell holds a monthly mean; a hole is 0.0
-    with ``filled = false``.
-    """
-    m = stats.month_year_matrix(_interval_monthly(spark, base_dir, indicator, years), flag="data")
+    """Month-by-year matrix of monthly means per station in long form, holes filled with 0."""
+    m = stats.month_year_matrix(_interval_monthly(spark, base_dir, indicator, years))
     return m.select("station", "month", "year", "value", "filled")
 
 
