@@ -223,6 +223,11 @@ def test_short_names_and_tags(spark):
         "SPDX-License-Identifier: BSD-3-Clause": {"bsd-3-clause"},
         "license = 'MIT'": {"mit"},
         "Licensed under the terms of the Foo Bar license.": {"unknown-license"},
+        "The Apache helicopter landed": set(),
+        "send it cc by mail": set(),
+        "MPL is a coding group": set(),
+        "Creative Commons Attribution": {"cc-by"},
+        "This is under the MPL license": {"mpl"},
     }
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     got = {r.doc_id: {x.label for x in r.notices} for r in licenses.scan_licenses(docs).collect()}

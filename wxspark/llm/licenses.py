@@ -94,6 +94,12 @@ WORDINGS = [
 #: Characters after a general wording within which a known license's name makes it needless.
 NAMED_WITHIN = 60
 
+#: Confidence of a name without a version, and the names among them that also mean something else; these count only
+#: where words for licensing stand within so many characters.
+BARE = 0.7
+AMBIGUOUS = ["apache", "cc-by", "mpl"]
+WORDED_WITHIN = 60
+
 #: SPDX identifiers, as they stand in the tag "SPDX-License-Identifier", besides those that the names above cover.
 SPDX = """
     0BSD AAL Apache-1.0 Apache-1.1 APSL-2.0 Artistic-1.0 Artistic-2.0 Beerware BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause
@@ -124,7 +130,7 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
         for v in sorted(versions, key=len, reverse=True)
         for form in VERSION_FORMS
     ]
-    bare = [(label, key, name, 0.7) for label, key, name, _ in FAMILIES]
+    bare = [(label, key, name, BARE) for label, key, name, _ in FAMILIES]
     return tagged + exact + [w for w in WORDINGS if w[3] >= 0.5] + bare + [w for w in WORDINGS if w[3] < 0.5]
 
 
@@ -183,7 +189,9 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
                r -> transform({match_spans("_l_text", "r.pattern")},
                    x -> named_struct('s', x.s, 'e', x.e, 'label', r.label, 'rank', r.rank, 'sure', r.sure)))))
     """
-    hits = lines.select(*kept, "n_words", "_l_text", F.expr(f"concat({', '.join(places)})").alias("phrase_places"), F.expr(found).alias("_l_hits"))
+    around = f"substring(_l_text, greatest(x.s - {WORDED_WITHIN}, 0) + 1, x.e - x.s + 2 * {WORDED_WITHIN})"
+    clear = f"filter({found}, x -> x.sure != {BARE}D or x.label not in {tuple(AMBIGUOUS)} or {around} rlike 'licen[sc]|creative commons')"
+    hits = lines.select(*kept, "n_words", "_l_text", F.expr(f"concat({', '.join(places)})").alias("phrase_places"), F.expr(clear).alias("_l_hits"))
     # Suppression: drop what lies within a detection of higher priority.
     notices = f"""
         transform(
