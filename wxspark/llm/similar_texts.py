@@ -6,7 +6,9 @@ shingle more or less changes one group, so two sets that differ in D shingles
 agree in all but D groups at most. Sets of a similarity of 0.8 differ in a
 ninth of their joint size at most; with more groups in use than that, they
 share at least one, and a join on the groups' values finds them. Groups are
-cut to the size of the sets: one grouping for each doubling of size.
+cut to the size of the sets: one grouping for each doubling of size. Mostly
+similar sets share several groups, so each set leaves out its most frequent
+values, those of widely quoted passages, and still meets every similar set.
 
 A sketch of 512 parity bits, of which each shingle turns one, then bounds the
 difference of a pair from below, and the pairs left are compared in full.
@@ -111,31 +113,58 @@ def sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
-def group_values(shingles: np.ndarray) -> np.ndarray:
-    """The values of a set's groups: two sets of a similarity of 0.8 or more share one at least."""
+def _groupings(shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray | None, int]]:
+    """The set's groupings: size class, each shingle's group, and how many groups of a similar set can differ.
+
+    Small sets have no groups, as each shingle is one of its own.
+    """
     n = len(shingles)
-    if not n:
-        return np.empty(0, np.uint64)
     most = n * 5 // 4
-    values = []
-    for scheme in {n.bit_length(), most.bit_length()}:
-        tag = np.uint64(scheme) << np.uint64(56)
-        whole = _mix(shingles + tag)
+    for scheme in {n.bit_length(), most.bit_length()} if n else ():
         if 1 << scheme <= SMALL:
-            values.append(whole)
-            continue
-        group = (shingles >> np.uint64(20)) & np.uint64((1 << scheme - 2) - 1)
-        order = np.argsort(group.astype(np.min_scalar_type(1 << scheme - 2)), kind="stable")
-        starts = np.flatnonzero(np.diff(group[order], prepend=~group[:1]))
-        used = group[order[starts]]
-        values.append(_mix((np.bitwise_xor.reduceat(shingles[order], starts) ^ _mix(used + tag)) + tag))
-        # A partner of this scheme has up to this many shingles, which bounds the groups that can differ.
-        partner = min(most, (1 << scheme) - 1)
-        if len(used) <= (n + partner) // 9:
-            values.append(whole ^ np.uint64(1))
+            yield scheme, None, 0
+        else:
+            group = (shingles >> np.uint64(20)) & np.uint64((1 << scheme - 2) - 1)
+            # A partner of this size class has up to so many shingles, which bounds the groups that can differ.
+            yield scheme, group, (n + min(most, (1 << scheme) - 1)) // 9
+
+
+def _marked(values: np.ndarray, scheme: int, single: bool) -> np.ndarray:
+    """Values whose last two bits tell a set's groupings apart."""
+    return values & ~np.uint64(3) | np.uint64(2 * (scheme & 1) + single)
+
+
+def group_values(shingles: np.ndarray) -> np.ndarray:
+    """The values of a set's groups: two sets of a similarity of 0.8 or more share one at least."""
+    values = [np.empty(0, np.uint64)]
+    for scheme, group, apart in _groupings(shingles):
+        tag = np.uint64(scheme) << np.uint64(56)
+        used = ()
+        if group is not None:
+            order = np.argsort(group.astype(np.min_scalar_type(1 << scheme - 2)), kind="stable")
+            starts = np.flatnonzero(np.diff(group[order], prepend=~group[:1]))
+            used = group[order[starts]]
+            joint = np.bitwise_xor.reduceat(shingles[order], starts)
+            values.append(_marked(_mix((joint ^ _mix(used + tag)) + tag), scheme, False))
+        if len(used) <= apart:
+            values.append(_marked(_mix(shingles + tag), scheme, True))
     return np.concatenate(values)
 
 
+def spare_values(shingles: np.ndarray) -> list[int]:
+    """For each ending of a value, how many of the set's values can go unseen.
+
+    A similar set shares so many values and one more. Leaving out the most
+    frequent ones on both sides thus keeps the rarest value they share.
+    """
+    spare = [0] * 4
+    for scheme, group, apart in _groupings(shingles):
+        used = 0 if group is None else np.count_nonzero(np.bincount(group.astype(np.int64)))
+        spare[2 * (scheme & 1)] = max(0, int(used) - apart - 1)
+        spare[2 * (scheme & 1) + 1] = (4 * len(shingles) + 4) // 5 - 1
+    return spare
+
+
 def _describe(batches: Iterable[pa.RecordBatch], id_col: str, text_col: str) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, text_col, BLOCK_BYTES):
         sets = list(shingle_sets(block[text_col]))
@@ -145,8 +174,9 @@ def _describe(batches: Iterable[pa.RecordBatch], id_col: str, text_col: str) ->
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([set_name(s) for s in sets], pa.int64()),
                 pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
+                pa.array([spare_values(s) for s in sets], pa.list_(pa.int64())),
             ],
-            [id_col, "n", "node", "bits"],
+            [id_col, "n", "node", "bits", "spare"],
         )
 
 
@@ -251,14 +281,20 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     slim = docs.select(id_col, text_col)
     kind = slim.schema[id_col]
-    described = StructType([kind]).add("n", "long").add("node", "long").add("bits", ArrayType(LongType()))
+    described = StructType([kind]).add("n", "long").add("node", "long").add("bits", ArrayType(LongType())).add("spare", ArrayType(LongType()))
     rows = checkpoint(slim.mapInArrow(lambda it: _describe(it, id_col, text_col), described), "shingled")
-    info = checkpoint(rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits"), F.min(id_col).alias("doc")), "sets")
+    same = [F.first(c).alias(c) for c in ("n", "bits", "spare")]
+    info = checkpoint(rows.where("n > 0").groupBy("node").agg(*same, F.min(id_col).alias("doc")), "sets")
 
     keys = slim.mapInArrow(lambda it: _group_rows(it, text_col), StructType([StructField("key", LongType()), StructField("node", LongType())]))
     group = Window.partitionBy("key")
-    shared = keys.select("key", "node", F.min("node").over(group).alias("first"), F.max("node").over(group).alias("last"))
-    shared = checkpoint(shared.where("first != last").select("key", "node", "first").distinct(), "shared-groups")
+    ends = [F.min("node").over(group).alias("first"), F.max("node").over(group).alias("last")]
+    shared = keys.select("key", "node", *ends, F.count("*").over(group).alias("crowd")).where("first != last").select("key", "node", "crowd").distinct()
+    # Passages that many texts quote make values that many share; each text leaves out as many of these as it can spare.
+    frequent = Window.partitionBy("node", F.col("key").bitwiseAND(3)).orderBy(F.desc("crowd"), "key")
+    ranked = shared.join(info.select("node", "spare"), "node").withColumn("place", F.row_number().over(frequent))
+    shared = ranked.where("place > spare[cast(key & 3 as int)]").select("key", "node", *ends)
+    shared = checkpoint(shared.where("first != last").select("key", "node", "first"), "shared-groups")
 
     # First every text with one of each group, then texts of different components.
     stars = shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
