@@ -3,7 +3,7 @@
 from wxspark.plans.maps_sql import HOURLY_SNAPSHOT_ALL_SQL
 
 
-def _km(a: str, b: str) -> str:
+def km_between(a: str, b: str) -> str:
     return f"""12742.0 * asin(sqrt(least(1.0, pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2)
         + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2))))"""
 
@@ -13,8 +13,8 @@ def _nearest(moment: str) -> str:
     return f"""
 places AS (SELECT DISTINCT longitude, latitude FROM query_points WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
 ranked AS (
-  SELECT p.longitude, p.latitude, s.station, {_km("p", "s")} AS distance_km,
-         row_number() OVER (PARTITION BY p.longitude, p.latitude ORDER BY {_km("p", "s")}, s.list_pos, s.station) AS rank
+  SELECT p.longitude, p.latitude, s.station, {km_between("p", "s")} AS distance_km,
+         row_number() OVER (PARTITION BY p.longitude, p.latitude ORDER BY {km_between("p", "s")}, s.list_pos, s.station) AS rank
   FROM places p, station_list s
 ),
 near AS (
@@ -44,7 +44,7 @@ WITH daily AS (
   SELECT station, year, month, day, avg(CAST(temperature_fahrenheit AS DOUBLE)) AS mean
   FROM observations WHERE temperature_fahrenheit IS NOT NULL GROUP BY station, year, month, day
 ),
-pairs AS (SELECT a.station, b.station AS neighbor FROM station_list a, station_list b WHERE a.station <> b.station AND {_km("a", "b")} <= 200)
+pairs AS (SELECT a.station, b.station AS neighbor FROM station_list a, station_list b WHERE a.station <> b.station AND {km_between("a", "b")} <= 200)
 SELECT own.station, own.year, own.month, own.day, any_value(own.mean) AS mean, count(*) AS neighbors,
        median(other.mean) AS neighbor_median, any_value(own.mean) - median(other.mean) AS difference
 FROM daily own JOIN pairs USING (station)
