@@ -1,5 +1,8 @@
 """Toxicity on held-out documents, and on texts made up for the tests."""
 
+import itertools
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ def model():
             words[i % 12] = "gromblik" + ["", "s", "er", "ing", "en"][i // 4 % 5]
         texts.append(" ".join(words))
         labels.append(int(i % 4 == 0))
-    return toxicity.train(pa.array(texts), labels)
+    return toxicity.train(toxicity.distinct_words(pa.array(texts)), labels)
 
 
 def test_insults_with_endings_gaps_and_inserted_characters(model):
@@ -27,9 +30,31 @@ def test_insults_with_endings_gaps_and_inserted_characters(model):
     assert all(model.texts(pa.array(bad)) > 0.5) and all(model.texts(pa.array(good)) < 0.5)
 
 
-def test_one_label_only():
-    assert toxicity.train(pa.array(["a b", "c"]), [0, 0]).texts(pa.array(["a"]))[0] < 0.5
-    assert toxicity.train(pa.array(["a b", "c"]), [1, 1]).texts(pa.array([None], pa.string()))[0] > 0.5
+def test_one_label_or_no_words():
+    def train(texts, labels):
+        return toxicity.train(toxicity.distinct_words(pa.array(texts)), labels)
+
+    assert train(["a b", "c"], [0, 0]).texts(pa.array(["a"]))[0] < 0.5
+    assert train(["a b", "c"], [1, 1]).texts(pa.array([None], pa.string()))[0] > 0.5
+    assert train(["", " "], [0, 1]).texts(pa.array(["a"]))[0] == pytest.approx(0.5)
+
+
+def test_kernel_counts_common_subsequences():
+    words = ["grom", "gxrom", "mat", "tam", "a"]
+
+    def counted(word):  # three characters in order, with up to one left out between two
+        found = {}
+        marked = "\n" + word
+        for i, j, k in itertools.combinations(range(len(marked)), 3):
+            if j - i <= 2 and k - j <= 2:
+                part = marked[i] + marked[j] + marked[k]
+                found.setdefault(part, []).append(toxicity.GAP_PRICE ** (k - i - 2))
+        size = sum(x * x for parts in found.values() for x in parts) ** 0.5
+        return {part: sum(parts) / size for part, parts in found.items()}
+
+    rows = [counted(w) for w in words]
+    direct = [[sum(a[p] * b.get(p, 0) for p in a) for b in rows] for a in rows]
+    assert np.allclose(toxicity._kernel(words, words), direct, atol=1e-6)
 
 
 def test_held_out_documents(spark, sf001):

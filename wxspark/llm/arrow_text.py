@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from array import array
 from collections.abc import Iterable, Iterator
@@ -15,6 +16,14 @@ from tokenizers import Tokenizer
 AT_ONCE = 10_000
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers stay alive between tasks, beside the JVM's own memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # other C libraries than glibc do so by themselves
+    if trim:
+        trim(0)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], text_col: str, most: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``most`` bytes of text; a longer text has its own."""
     for batch in batches:
@@ -25,7 +34,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], text_col: str, most: int) ->
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             if end > start:
                 yield batch.slice(start, end - start)
-    pa.default_memory_pool().release_unused()  # idle workers stay alive
+    release_memory()
 
 
 def encode_each(tokenizer: Tokenizer, words: list[str], kind: np.dtype) -> Iterator[bytes]:

@@ -36,7 +36,7 @@ GAP_PRICE = 0.5
 FEATURES = 1 << 16
 #: So many single letters in a row are read as a spelled-out word.
 SPELLED = 4
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,6 +85,14 @@ def words_of(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return distinct + [w for _, w in extra], owner, codes
 
 
+def distinct_words(texts: pa.Array) -> pa.ListArray:
+    """Each text's words, every one once."""
+    words, owner, codes = words_of(texts)
+    owner, codes = np.divmod(np.unique(owner * len(words) + codes), max(len(words), 1))
+    ends = np.searchsorted(owner, np.arange(len(texts)), side="right")
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(words, pa.string()).take(pa.array(codes)))
+
+
 @dataclass
 class Model:
     """Weights of the subsequences, and the logistic curve from a text's worst word to a score."""
@@ -129,16 +137,18 @@ def _logistic(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tup
     return float(w[0]), float(w[1])
 
 
-def train(texts: pa.Array, labels: np.ndarray, shares: tuple[float, float] = (0.5, 0.5)) -> Model:
-    """Fit the machine on texts labelled 1 (toxic) or 0; ``shares`` of the two labels at large set the level of scores.
+def train(texts: pa.ListArray, labels: np.ndarray, shares: tuple[float, float] = (0.5, 0.5)) -> Model:
+    """Fit the machine on the distinct words of texts labelled 1 (toxic) or 0.
 
-    With rows of one label only, every text scores by that label's share.
+    ``shares`` of the two labels at large set the level of scores. With rows
+    of one label only, every text scores by that label.
     """
     labels = np.asarray(labels, np.int64)
+    coded = texts.flatten().dictionary_encode()
+    words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
     if len(set(labels.tolist())) < 2:
         return Model(np.zeros(FEATURES, np.float32), 0.0, 3.0 if labels.any() else -3.0)
-    words, owner, codes = words_of(texts)
-    owner, codes = np.divmod(np.unique(owner * len(words) + codes), len(words))
+    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).to_numpy())
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     lasts = np.append(starts[1:], len(codes)) - 1
     toxic = labels[owner[starts]] == 1
@@ -154,14 +164,15 @@ def train(texts: pa.Array, labels: np.ndarray, shares: tuple[float, float] = (0.
         for word in telling[~toxic].tolist():  # kept from round to round
             harmless[word] = harmless.get(word, 0) + 1
         known = np.array(sorted(harmless, key=lambda w: (-harmless[w], w)))
-        marks = _feature_rows([words[i] for i in [*found[np.argsort(-times, kind="stable")][:LANDMARKS], *known[:LANDMARKS]]])
-        roots, axes = np.linalg.eigh(marks @ marks.T)
+        marks = [words[i] for i in [*found[np.argsort(-times, kind="stable")][:LANDMARKS], *known[:LANDMARKS]]]
+        roots, axes = np.linalg.eigh(_kernel(marks, marks))
         whiten = axes / np.sqrt(np.maximum(roots, 1e-6))
         disguised = [_with_extra_letter(words[i]) for i in telling[toxic]]
         examples = [*[words[i] for i in telling[toxic]], *disguised, *[words[i] for i in known]]
         features = np.column_stack([_kernel(examples, marks) @ whiten, np.ones(len(examples))])
         machine = _support_vectors(features, np.repeat([1.0, -1.0], [2 * toxic.sum(), len(known)]))
-        weights = (marks.T @ (whiten @ machine[:-1])).astype(np.float32)
+        mark_number, mark_weight, mark = subsequences(marks)
+        weights = np.bincount(mark_number, mark_weight * (whiten @ machine[:-1])[mark], minlength=FEATURES).astype(np.float32)
         value = np.bincount(at, weights[number] * weight, minlength=len(words))
     worst = np.zeros(len(texts))
     np.maximum.at(worst, owner, value[codes])
@@ -175,25 +186,28 @@ def _with_extra_letter(word: str) -> str:
     return word[:middle] + "xkjwzhvq"[sum(map(ord, word)) % 8] + word[middle:]
 
 
-def _feature_rows(words: list[str]) -> np.ndarray:
+def _kernel(words: list[str], marks: list[str]) -> np.ndarray:
+    """Kernel values of words with landmarks."""
     number, weight, owner = subsequences(words)
-    rows = np.zeros((len(words), FEATURES), np.float32)
-    np.add.at(rows, (owner, number), weight)
-    return rows
+    mark_number, mark_weight, mark = subsequences(marks)
+    values = np.empty((len(words), len(marks)))
+    for i in range(len(marks)):
+        row = np.bincount(mark_number[mark == i], mark_weight[mark == i], minlength=FEATURES)
+        values[:, i] = np.bincount(owner, row[number] * weight, minlength=len(words))
+    return values
 
 
-def _kernel(words: list[str], marks: np.ndarray) -> np.ndarray:
-    """Kernel values of words with landmarks, whose feature rows are given."""
-    number, weight, owner = subsequences(words)
-    return np.column_stack([np.bincount(owner, mark[number] * weight, minlength=len(words)) for mark in marks])
+def _labelled_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_blocks(batches, "text", BLOCK_BYTES):
+        yield pa.RecordBatch.from_arrays([distinct_words(batch["text"]), batch["label"]], ["words", "label"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sampled: int = SAMPLED) -> Model:
     """Fit on up to ``sampled`` random documents of each label (0 and 1) that ``labels`` gives by ``id_col``.
 
     Rows without such a label are left out. The documents are picked by id, so
-    that no text is shuffled. Without any labelled document, all texts score
-    alike and near 0.
+    that no text is shuffled, and only their distinct words are gathered.
+    Without any labelled document, all texts score alike and near 0.
     """
     known = labels.select(id_col, F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     known = checkpoint(known.join(docs.select(id_col), id_col, "left_semi"), "labelled")
@@ -205,9 +219,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     for label in sorted(counts):
         picked = known.where(F.col("label") == label).orderBy(F.xxhash64(id_col), id_col).limit(sampled)
         texts = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(picked), id_col)
-        parts.append(texts.select("text", "label").toArrow())
+        parts.append(texts.select("text", "label").mapInArrow(_labelled_words, "words array<string>, label int").toArrow())
     sample = pa.concat_tables(parts).combine_chunks()
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), (counts.get(0, 0) / total, counts.get(1, 0) / total))
+    return train(sample["words"].combine_chunks(), sample["label"].to_numpy(), (counts.get(0, 0) / total, counts.get(1, 0) / total))
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
