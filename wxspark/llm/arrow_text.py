@@ -24,6 +24,12 @@ def release_memory() -> None:
         trim(0)
 
 
+def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches``, after which all that their maker held is given back to the system."""
+    yield from batches
+    release_memory()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], text_col: str, most: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``most`` bytes of text; a longer text has its own."""
     for batch in batches:

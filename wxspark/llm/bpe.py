@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from wxspark.llm.arrow_text import binary_rows, encode_each, gather, plain, text_blocks
+from wxspark.llm.arrow_text import binary_rows, encode_each, gather, plain, release_memory, releasing, text_blocks
 
 BLOCK_BYTES = 16 << 20
 BUCKETS = 4096
@@ -109,6 +109,7 @@ def _encode_words(batches: Iterable[pa.RecordBatch], tokenizer_json: str) -> Ite
 
 def _place_tokens(blocks: pa.Table, words: pa.Table, id_col: str, narrow: str) -> pa.Table:
     """Token ids of every text of the blocks with one key, from the ids of their distinct words."""
+    release_memory()  # what the group before this one left
     words = words.take(pc.sort_indices(words["bucket"]))
     first = np.flatnonzero(np.diff(words["bucket"].to_numpy(), prepend=-1))  # equal blocks send their words twice
     words = words.take(pa.array(first))
@@ -140,7 +141,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
     narrow = np.min_scalar_type(max(Tokenizer.from_str(tokenizer_json).get_vocab(with_added_tokens=True).values())).str
     words = slim.mapInArrow(lambda it: _block_words(it, id_col, text_col), "bucket int, block long, words string")
     encoded = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        lambda it: _encode_words(it, tokenizer_json), "block long, bucket int, counts binary, tokens binary"
+        lambda it: releasing(_encode_words(it, tokenizer_json)), "block long, bucket int, counts binary, tokens binary"
     )
     kind = slim.schema[id_col].dataType
     fields = [("block", LongType()), ("ids", ArrayType(kind)), ("lengths", ArrayType(IntegerType())), ("n_codes", LongType()), ("codes", BinaryType())]
