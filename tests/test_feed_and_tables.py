@@ -168,6 +168,15 @@ def test_resumed_merge_equals_the_uninterrupted_merge(spark, sf001, stop_after):
     assert ingest.read_merged(spark, path).columns == cols
 
 
+def test_a_long_backlog_takes_few_commits(spark, sf0001):
+    path = tempfile.mkdtemp(prefix="wxspark-backlog-") + "/t"
+    lines = feed_lines(spark, [(b, 1, "AAAA", f"2015-01-01 00:{b:02d}", "24", "60", str(b), "null") for b in range(1, 41)])
+    applied = ingest.resume_merge(spark, path, tables.observations(spark, sf0001), lines, lines.select("batch_id"), batches_per_commit=2)
+    commits = [x for x in os.listdir(f"{path}_applied") if x.endswith(".parquet")]
+    assert applied == 40 and len(commits) <= 1 + ingest.COMMITS
+    assert ingest.read_merged(spark, path).where("source = 'metar_feed'").count() == 40
+
+
 def test_merge_takes_batches_that_only_their_lines_name(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="wxspark-unlisted-")
     obs, lines, batches = (read(spark, sf0001) for read in (tables.observations, tables.feed_lines, tables.feed_batches))

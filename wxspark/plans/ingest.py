@@ -25,6 +25,7 @@ is harmless.
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.errors import AnalysisException
@@ -236,6 +237,9 @@ def upsert_station_day_table(spark: SparkSession, base_dir: str, path: str | Non
 
 # ---- resumable merge ---------------------------------------------------------------
 
+#: Commits in which a run applies a long backlog.
+COMMITS = 4
+
 
 def _log_path(path: str) -> str:
     return path.rstrip("/") + "_applied"
@@ -252,13 +256,9 @@ def applied_steps(spark: SparkSession, path: str) -> tuple[bool, DataFrame]:
     return not log.where("step = 'base'").isEmpty(), log.where("step = 'batch'")
 
 
-def _log(spark: SparkSession, path: str, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(path))
-
-
 def log_base(spark: SparkSession, path: str) -> None:
     """Record that the table has its archive rows, after they are committed."""
-    _log(spark, path, [("base", None)])
+    spark.createDataFrame([("base", None)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(path))
 
 
 def resume_merge(
@@ -276,9 +276,10 @@ def resume_merge(
     Takes every batch that ``batches`` or ``lines`` name and the log doesn't.
     ``batches_per_commit`` of them are applied together and logged after their
     data is written, so a stop never leaves half a batch recorded, and applying
-    an unlogged commit again changes nothing. With ``stop_after`` the run stops
-    after that many batches, as an interrupted run would. Returns the number of
-    batches applied in this run.
+    an unlogged commit again changes nothing. A long backlog is applied in larger
+    commits, ``COMMITS`` at most, so that the passes over ``lines`` don't grow in
+    number with it. With ``stop_after`` the run stops after that many batches, as
+    an interrupted run would. Returns the number of batches applied in this run.
     """
     base, done = applied_steps(spark, path)
     if not base:
@@ -286,17 +287,18 @@ def resume_merge(
         log_base(spark, path)
     named = batches.select("batch_id").unionByName(lines.select("batch_id")).distinct()
     pending = checkpoint(named.join(done.select("batch_id"), "batch_id", "left_anti"), "pending-batches")
-    parsed = feed.parse_lines(lines)
-    applied, last = 0, None
-    while stop_after is None or applied < stop_after:
-        size = batches_per_commit if stop_after is None else min(batches_per_commit, stop_after - applied)
-        later = pending if last is None else pending.where(F.col("batch_id") > last)
-        commit = [r["batch_id"] for r in later.orderBy("batch_id").limit(size).collect()]
-        if not commit:
-            break
-        apply_lines(path, parsed.where(F.col("batch_id").isin(commit)), layout)
-        _log(spark, path, [("batch", b) for b in commit])
-        applied, last = applied + len(commit), commit[-1]
+    waiting = pending.count()
+    total = waiting if stop_after is None else min(stop_after, waiting)
+    size = max(batches_per_commit, math.ceil(total / COMMITS))
+    applied, later = 0, pending
+    while applied < total:
+        commit = later.orderBy("batch_id").limit(min(size, total - applied))
+        first, last, n = commit.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first()
+        chosen = pending.where(F.col("batch_id").between(first, last))
+        delivered = lines.where(F.col("batch_id").between(first, last)).join(chosen, "batch_id", "left_semi")
+        apply_lines(path, feed.parse_lines(delivered), layout)
+        chosen.select(F.lit("batch").alias("step"), "batch_id").coalesce(1).write.mode("append").parquet(_log_path(path))
+        applied, later = applied + n, pending.where(F.col("batch_id") > last)
     return applied
 
 
