@@ -39,7 +39,17 @@ def _land(spark, folder, name, lines, age_days=0):
         os.utime(path, (os.path.getmtime(path) - age_days * 86400,) * 2)
 
 
-def test_old_files_and_deliveries_over_several_triggers_count_once(spark, tmp_path):
+def test_a_backlog_of_small_files_takes_one_micro_batch(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for i in range(70):
+        _land(spark, landing, f"delivery{i}", [(i, 1, "33.8")])
+    feed_stream.monthly_stats_stream(spark, landing, out, str(tmp_path / "cp"))
+    assert [x for x in os.listdir(out) if x.startswith("epoch=")] == ["epoch=0"]
+    assert feed_stream.read_monthly_stats(spark, out).first().n == 70
+
+
+def test_old_files_and_deliveries_over_several_triggers_count_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed_stream, "TRIGGER_BYTES", 200_000)
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     _land(spark, landing, "first", [(1, 1, "33.8"), (1, 2, "33.8")])
     feed_stream.monthly_stats_stream(spark, landing, out, str(tmp_path / "cp"))

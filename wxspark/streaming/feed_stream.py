@@ -1,8 +1,8 @@
 """Structured Streaming over delivered feed files.
 
 A landing folder receives one Parquet file (or folder of files) per delivered
-batch, in delivery order; the stream reads a bounded number of files per
-trigger, whatever their time stamps. A delivery of many files can span
+batch, in delivery order; the stream reads a bounded amount of data per
+trigger, in however many files and whatever their time stamps. A delivery of many files can span
 triggers, so every result counts a line, (batch_id, line_no), once over all of
 them.
 
@@ -38,16 +38,21 @@ STATION_HOUR_KEY = ["station", *HOUR_KEY]
 MONTH_KEY = ["station", "year", "month"]
 
 
-def feed_line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 64) -> DataFrame:
+#: Size of the files that a micro-batch takes. Deliveries are small, so a backlog of
+#: thousands needs few micro-batches.
+TRIGGER_BYTES = 128 * 1024 * 1024
+
+
+def feed_line_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Raw feed lines as a stream, reading the landing folder in arrival order.
 
-    A micro-batch takes up to ``files_per_trigger`` files. Files count however
-    old their time stamps are; by default Spark skips those a week older than
-    the newest.
+    A micro-batch takes files of up to ``TRIGGER_BYTES`` together. Files count
+    however old their time stamps are; by default Spark skips those a week older
+    than the newest.
     """
     return (
         spark.readStream.schema(FEED_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", TRIGGER_BYTES)
         .option("maxFileAge", "36500d")
         .option("recursiveFileLookup", "true")
         .parquet(landing)
