@@ -38,6 +38,12 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(job(spark, odd), duck(odd), sql, key)
 
 
+def test_means_are_not_shuffled_for_each_neighbour(spark, sf0001):
+    plan = places.neighbor_temperature_check(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    after_join, found, _ = plan.partition("BroadcastHashJoin")
+    assert found and "Exchange" not in after_join
+
+
 def test_written_reports_near_points_take_little_room(spark, tmp_path):
     known = {"ingest_seq": F.col("id"), "station": F.lit("AAAA"), "temperature_fahrenheit": F.rand(1) * 90, "dew_point_temperature": F.rand(2) * 90}
     known |= {c: F.lit(2010) for c in ("year", "month", "day", "hour", "minute")}
