@@ -177,6 +177,14 @@ def test_a_long_backlog_takes_few_commits(spark, sf0001):
     assert ingest.read_merged(spark, path).where("source = 'metar_feed'").count() == 40
 
 
+def test_a_merge_moves_its_rows_once(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(ingest.store, "write_time_table", lambda df, path, placed=False: written.append(df))
+    ingest.create_table(spark, "unused", tables.observations(spark, sf0001), ingest.StationMinuteTable)
+    ingest.apply_lines("unused", feed.parse_lines(tables.feed_lines(spark, sf0001), dedupe=False), ingest.StationMinuteTable)
+    assert [df._jdf.queryExecution().executedPlan().toString().count("Exchange") for df in written] == [1, 1]
+
+
 def test_merge_takes_batches_that_only_their_lines_name(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="wxspark-unlisted-")
     obs, lines, batches = (read(spark, sf0001) for read in (tables.observations, tables.feed_lines, tables.feed_batches))

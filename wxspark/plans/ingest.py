@@ -170,6 +170,10 @@ class StationMinuteTable:
     writer = staticmethod(store.write_time_table)
     rule = staticmethod(last_per_station_minute)
 
+    @staticmethod
+    def reduce_and_write(rows: DataFrame, reduced, path: str) -> None:
+        store.write_time_table(reduced(store.by_time(rows)), path, placed=True)
+
     @staticmethod
     def feed_filter(parsed: DataFrame) -> DataFrame:
         return parsed
@@ -182,6 +186,11 @@ class StationDayTable:
     writer = staticmethod(store.write_station_table)
     rule = staticmethod(last_per_station_day)
 
+    @staticmethod
+    def reduce_and_write(rows: DataFrame, reduced, path: str) -> None:
+        # One report a day is left, so reducing first moves less.
+        store.write_station_table(reduced(rows), path)
+
     @staticmethod
     def feed_filter(parsed: DataFrame) -> DataFrame:
         return parsed.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
@@ -192,12 +201,15 @@ def create_table(spark: SparkSession, path: str, observations: DataFrame, layout
 
     When this was stopped halfway, or before it was logged, it can run again.
     """
-    layout.writer(archive_rows(observations, layout.rule), path)
+    layout.reduce_and_write(observations, lambda rows: archive_rows(rows, layout.rule), path)
 
 
 def apply_lines(path: str, parsed: DataFrame, layout) -> None:
-    """Merge parsed feed lines into the table; only the newest line of each key is written."""
-    layout.writer(last_per_key(feed_rows(layout.feed_filter(parsed)), layout.key, store.ORDER), path)
+    """Merge parsed feed lines into the table; only the newest line of each key is written.
+
+    Copies of a line have one key and load order, so they may come along.
+    """
+    layout.reduce_and_write(feed_rows(layout.feed_filter(parsed)), lambda rows: last_per_key(rows, layout.key, store.ORDER), path)
 
 
 def read_merged(
@@ -223,7 +235,7 @@ def upsert_feed_batches(spark: SparkSession, base_dir: str, path: str | None = N
     """Merge every delivered batch into the station-minute table built from the archive."""
     target = path or fresh_dir(spark, "station-minute-merged")
     create_table(spark, target, tables.observations(spark, base_dir), StationMinuteTable)
-    apply_lines(target, feed.parse_lines(tables.feed_lines(spark, base_dir)), StationMinuteTable)
+    apply_lines(target, feed.parse_lines(tables.feed_lines(spark, base_dir), dedupe=False), StationMinuteTable)
     return read_merged(spark, target)
 
 
@@ -296,7 +308,7 @@ def resume_merge(
         first, last, n = commit.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first()
         chosen = pending.where(F.col("batch_id").between(first, last))
         delivered = lines.where(F.col("batch_id").between(first, last)).join(chosen, "batch_id", "left_semi")
-        apply_lines(path, feed.parse_lines(delivered), layout)
+        apply_lines(path, feed.parse_lines(delivered, dedupe=False), layout)
         chosen.select(F.lit("batch").alias("step"), "batch_id").coalesce(1).write.mode("append").parquet(_log_path(path))
         applied, later = applied + n, pending.where(F.col("batch_id") > last)
     return applied

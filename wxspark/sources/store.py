@@ -45,12 +45,24 @@ def write_station_table(df: DataFrame, path: str) -> None:
     ordered.write.mode("append").partitionBy("station_folder").parquet(path)
 
 
-def write_time_table(df: DataFrame, path: str) -> None:
-    """Append ``df`` partitioned by year and month, each file sorted down to the minute."""
-    ordered = df.hint("rebalance", "year", "month").sortWithinPartitions(*TIME_SORT)
+def write_time_table(df: DataFrame, path: str, placed: bool = False) -> None:
+    """Append ``df`` partitioned by year and month, each file sorted down to the minute.
+
+    Rows ``placed`` by :func:`by_time` are written where they are.
+    """
+    ordered = (df if placed else df.hint("rebalance", "year", "month")).sortWithinPartitions(*TIME_SORT)
     ordered.write.mode("append").partitionBy("year", "month").parquet(path)
 
 
+def by_time(df: DataFrame) -> DataFrame:
+    """Rows dealt by time, so that each task has a stretch of it and all rows of a minute.
+
+    Reducing by a key that holds the minute and writing the time table then need
+    no further shuffle.
+    """
+    return df.repartitionByRange(*TIME_SORT)
+
+
 def read_table(
     spark: SparkSession, path: str, columns: Sequence[str], schema, key: Sequence[str], order: Sequence[str] = ORDER, state: str | None = None
 ) -> DataFrame:
