@@ -7,6 +7,7 @@ from compare import assert_same, duck
 from pyspark.sql import functions as F
 
 from wxspark.operators import nearest, reporting
+from wxspark.paths import checkpoint
 from wxspark.plans import places, places_sql
 from wxspark.plans import reports as place_reports
 from wxspark.schema import OBSERVATION_SCHEMA
@@ -57,6 +58,8 @@ def test_written_reports_near_points_take_little_room(spark, tmp_path):
 
 
 def test_moments_at_which_all_ranked_stations_are_silent(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(reporting, "checkpoint", lambda df, name: stored.append(checkpoint(df, name)) or stored[-1])
     monkeypatch.setattr(reporting, "RANKED", 3)
     monkeypatch.setattr(reporting, "GROUP", 4)
     pick = random.Random(4)
@@ -73,6 +76,8 @@ def test_moments_at_which_all_ranked_stations_are_silent(spark, monkeypatch):
     got = {(r.place, r.year, r.moment): r for r in found.collect()}
     assert {k: r.station for k, r in got.items()} == {k: f"S{s:02d}" for k, s in want.items()}
     assert all(r.value == int(r.station[1:]) + 100 * r.moment for r in got.values())
+    # No stage stores a row for every place and moment.
+    assert max(df.count() for df in stored) < len(got)
 
 
 def test_a_denser_catalog_gets_smaller_cells(spark):
