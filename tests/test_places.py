@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from compare import assert_same, duck
 from pyspark.sql import functions as F
@@ -89,3 +90,13 @@ def test_a_denser_catalog_gets_smaller_cells(spark):
     # Ten times the stations fit cells of about a third of the width.
     assert sides[0] > sides[1] > sides[2] and sides[2] <= sides[0] / 4
     assert levels(100)[-1] >= 2
+
+
+def test_a_station_answers_all_its_moments_at_a_place_in_one_row():
+    values = pa.table({"moment": [1, 2, 3, 2, 1, 2, 3, 4], "number": [7, 7, 7, 9, None, None, None, None], "value": [1.0, 2.0, 3.0, 9.0, None, None, None, None]})
+    places = pa.table({"place": [5, 6], "numbers": [[7, 9], [9, 7]], "distances": [[1.0, 2.0], [3.0, 4.0]]})
+    rows = reporting._first_reporting(values, places, silent=False).to_pylist()
+    found = {(r["place"], r["number"], r["distance_km"]): [(x["moment"], x["value"]) for x in r["readings"]] for r in rows}
+    assert len(rows) == 3
+    assert found == {(5, 7, 1.0): [(1, 1.0), (2, 2.0), (3, 3.0)], (6, 9, 3.0): [(2, 9.0)], (6, 7, 4.0): [(1, 1.0), (3, 3.0)]}
+    assert reporting._first_reporting(values, places, silent=True).to_pylist() == [{"place": 5, "moment": 4}, {"place": 6, "moment": 4}]
