@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from wxspark.llm import similar_texts
 from wxspark.llm.similar_texts import components, group_similar, group_values
 
 
@@ -72,6 +73,26 @@ def test_all_links_are_found(spark, texts):
     assert got == brute(texts)
 
 
+def test_near_copies_are_not_paired_all_with_all(spark, monkeypatch):
+    """Copies of a made-up text, each with its own changes, so that many copies are unlike each other."""
+    pick = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join(edited(pick, base, i % 4))) for i in range(400)]
+    compared = []
+
+    def counted(df, name="stage"):
+        table = checkpoint(df, name)
+        if name == "pairs":
+            compared.append(table.count())
+        return table
+
+    checkpoint = similar_texts.checkpoint
+    monkeypatch.setattr(similar_texts, "checkpoint", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute(rows)
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_corpus_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_similar(docs).collect()}

@@ -13,10 +13,12 @@ values, those of widely quoted passages, and still meets every similar set.
 A sketch of 512 parity bits, of which each shingle turns one, then bounds the
 difference of a pair from below, and the pairs left are compared in full.
 
-Within a group value that many texts share, each text is first compared with
-one of them only. What that links is one component; a second pass compares
-texts of different components alone, so no link between components is missed
-and near copies aren't paired all with all.
+Of the texts that share a group value, each is first compared with one only:
+the one with the most common values, which stands in the middle of its near
+copies and is similar to most of them. What that links is one component; a
+second pass compares texts of different components alone, so no link between
+components is missed and near copies aren't paired all with all. Values with
+the same text in the middle are one group there, as near copies share many.
 """
 
 from __future__ import annotations
@@ -130,8 +132,8 @@ def _groupings(shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray | None, i
 
 
 def _marked(values: np.ndarray, scheme: int, single: bool) -> np.ndarray:
-    """Values whose last two bits tell a set's groupings apart."""
-    return values & ~np.uint64(3) | np.uint64(2 * (scheme & 1) + single)
+    """Values whose last two bits tell a set's groupings apart; 48 bits are enough and make smaller shuffles."""
+    return values >> np.uint64(16) & ~np.uint64(3) | np.uint64(2 * (scheme & 1) + single)
 
 
 def group_values(shingles: np.ndarray) -> np.ndarray:
@@ -293,23 +295,27 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Passages that many texts quote make values that many share; each text leaves out as many of these as it can spare.
     frequent = Window.partitionBy("node", F.col("key").bitwiseAND(3)).orderBy(F.desc("crowd"), "key")
     ranked = shared.join(info.select("node", "spare"), "node").withColumn("place", F.row_number().over(frequent))
-    shared = ranked.where("place > spare[cast(key & 3 as int)]").select("key", "node", *ends)
-    shared = checkpoint(shared.where("first != last").select("key", "node", "first"), "shared-groups")
+    ranked = ranked.withColumn("common", F.sum("crowd").over(Window.partitionBy("node", F.col("key").bitwiseAND(3))))
+    middle = F.max(F.struct("common", "node")).over(group)["node"].alias("middle")
+    shared = ranked.where("place > spare[cast(key & 3 as int)]").select("node", middle).where("node != middle")
+    shared = checkpoint(shared.distinct(), "shared-groups")
 
-    # First every text with one of each group, then texts of different components.
-    stars = shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    # First every text with the middle of each group, then texts of different components.
+    stars = shared.select(F.col("middle").alias("a"), F.col("node").alias("b"))
     stars = checkpoint(_described(_described(stars, info, "a"), info, "b").where(_may_be_similar()).select("a", "b"), "stars")
     links = checkpoint(_verified(stars, slim, info, id_col, text_col), "links")
     parts = components(links)
-    placed = shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    heads = placed.where("node = first").select("key", F.col("component").alias("head")).distinct()
-    placed = checkpoint(placed.join(heads, "key").select("key", "node", "component", "head"), "placed-groups")
-    apart = _described(placed.where("component != head").select("key", F.col("node").alias("a"), F.col("component").alias("a_part")), info, "a")
+    heads = parts.select(F.col("node").alias("middle"), F.col("component").alias("head"))
+    placed = shared.join(parts, "node", "left").join(heads, "middle", "left")
+    placed = placed.select("middle", "node", F.coalesce("component", "node").alias("component"), F.coalesce("head", "middle").alias("head"))
+    placed = checkpoint(placed, "placed-groups")
+    apart = _described(placed.where("component != head").select("middle", F.col("node").alias("a"), F.col("component").alias("a_part")), info, "a")
     # The sketches go along, as passages that many texts quote make many pairs that are unlike otherwise.
-    others = placed.join(apart.select("key").distinct(), "key", "left_semi").select("key", F.col("node").alias("b"), F.col("component").alias("b_part"), (F.col("component") == F.col("head")).alias("in_head"))
+    others = placed.join(apart.select("middle").distinct(), "middle", "left_semi")
+    others = others.select("middle", F.col("node").alias("b"), F.col("component").alias("b_part"), (F.col("component") == F.col("head")).alias("in_head"))
     others = _described(others, info, "b")
     crossing = (
-        apart.join(others, "key")
+        apart.join(others, "middle")
         .where((F.col("a_part") != F.col("b_part")) & (F.col("in_head") | (F.col("a") < F.col("b"))) & _may_be_similar())
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
