@@ -121,3 +121,26 @@ def test_long_gaps_only_are_encoded_whole():
     for text in ["a b", "a  b", "a   b", "a \n b", "a\n  b", "a ", "a  ", " ", "  ", " a", "a   b"]:
         ids, ends = token_store.encode_texts(pa.array([text, "x"]), token_store.PieceEncoder(tokenizer), ["<|endoftext|>"], 2)
         assert ids[: ends[0]].tolist() == [*tokenizer.encode(text).ids, 2], repr(text)
+
+
+def test_words_are_encoded_once_whatever_follows_them():
+    """Made-up words: the tokenizer gets each one a single time, joined with others, and the ids stay the library's."""
+    tokenizer = library("byte_bpe_50k.json")
+    asked = []
+
+    class Counting:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    words = ["don", "Élan", "слово", "ſtraße", "x" * 300, "e\u0301t", "日本", "a1", "²", "ǅ"]
+    pieces = [f" {w}{end}" for w in words for end in ["", ".", ",", "'t", "'", ".\nNext", "\n", "\n\n", "!?", "\tx", "…", "_", "1", "-way"]] + [" ", " \n", " ."]
+    encoder = token_store.PieceEncoder(Counting())
+    for part in (pieces[::2], pieces):
+        got = encoder.encode(part)
+        assert [np.frombuffer(x, np.uint32).tolist() for x in got] == [tokenizer.encode(x).ids for x in part]
+    assert "".join(asked).count("Élan") == 1 + len(["\tx", "…", "_", "1"])
+    assert len(asked) < len(pieces)

@@ -8,8 +8,10 @@ a reader of a few documents reads only their blocks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,19 +63,43 @@ def unpack(words: np.ndarray, width: int, start: int, end: int) -> np.ndarray:
 _LONG_GAP = r"[\s\x0b\x1c-\x1f\x{85}\pZ] (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|$)"
 
 
+#: A space and a Latin or Cyrillic word, and what follows from a punctuation mark or line break on: tokens end between them.
+_WORD = re.compile(r"( [A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]+)([!-/:-@\n].*)?", re.DOTALL)
+#: Words that are encoded as one text.
+WORDS_JOINED = 1000
+
+
 class PieceEncoder:
     """Encodes pieces of text, each once for as long as it is remembered."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words with a space before each; in a joined text, a word starts at each token with a space."""
+        for start in range(0, len(words), WORDS_JOINED):
+            (encoding,) = self.tokenizer.encode_batch_fast(["".join(words[start : start + WORDS_JOINED])], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.uint32)
+            edges = 4 * np.append(np.flatnonzero(self.spaced[ids]), len(ids))
+            data = ids.tobytes()
+            yield from (data[a:b] for a, b in pairwise(edges.tolist()))
 
     def encode(self, pieces: list[str]) -> list[bytes]:
         """The ids of distinct pieces, as raw 32-bit integers."""
         new = [x for x in pieces if x not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {x: self.known[x] for x in pieces if x in self.known}
-        self.known.update(zip(new, encode_each(self.tokenizer, new, np.dtype(np.uint32))))
+        cut = [_WORD.fullmatch(x) for x in new]
+        words = dict.fromkeys(m[1] for m in cut if m)
+        others = dict.fromkeys((m[2] if m else x) for x, m in zip(new, cut) if not m or m[2])
+        words, others = ([x for x in part if x not in self.known] for part in (words, others))
+        self.known.update(zip(words, self._encode_words(words), strict=True))
+        self.known.update(zip(others, encode_each(self.tokenizer, others, np.dtype(np.uint32)), strict=True))
+        self.known.update((m[0], self.known[m[1]] + self.known[m[2]]) for m in cut if m and m[2])
         return [self.known[x] for x in pieces]
 
 
