@@ -26,6 +26,9 @@ TEXTS = [
     "\r\n\x0b\x0c mixed \x00 nul",
 ]
 
+#: Tells how much memory was used at most; it has to outlive all that it gave memory to.
+MEASURED = pa.proxy_memory_pool(pa.default_memory_pool())
+
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
@@ -144,3 +147,33 @@ def test_words_are_encoded_once_whatever_follows_them():
         assert [np.frombuffer(x, np.uint32).tolist() for x in got] == [tokenizer.encode(x).ids for x in part]
     assert "".join(asked).count("Élan") == 1 + len(["\tx", "…", "_", "1"])
     assert len(asked) < len(pieces)
+
+
+def test_blocks_are_taken_apart_in_slices():
+    """Splitting a large block of made-up texts takes about twice its size, and its tokens come back in small batches."""
+    texts = ["", None, *(f"{i} alpha beta gamma delta {i % 9} " * 60 for i in range(8_000)), "", None]
+    block = pa.record_batch([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(MEASURED)
+    try:
+        bpe._read_block(block, "doc_id", "text")
+    finally:
+        pa.set_memory_pool(usual)
+    assert MEASURED.max_memory() < 2.2 * block.nbytes
+    _, lengths, codes, ends, words = bpe._read_block(block, "doc_id", "text")
+    named = words.to_pylist()
+    assert ends[-1] == len(named) == len(set(named))
+    assert lengths.tolist() == [len((t or "").split(" ")) for t in texts]
+    assert [named[c] for c in codes] == [w for t in texts for w in (t or "").split(" ")]
+
+    offsets = np.arange(len(named) + 1) * 2  # each word has two tokens here
+    ids, text_ends = bpe._join_tokens(np.arange(2 * len(named), dtype=np.uint16), offsets, codes, np.cumsum(lengths, dtype=np.int64))
+    assert (ids == np.stack([2 * codes, 2 * codes + 1], axis=1).ravel()).all()
+    assert (text_ends == 2 * np.cumsum(lengths)).all()
+
+    (blocks,) = bpe._block_codes([block], "doc_id", "text")
+    tokens = {"bucket": [0], "counts": [np.full(len(named), 2, np.uint32).tobytes()], "tokens": [np.arange(2 * len(named), dtype=np.uint16).tobytes()]}
+    placed = bpe._place_tokens(pa.Table.from_batches([blocks]), pa.table(tokens), "doc_id", "<u2")
+    assert placed["doc_id"].to_pylist() == list(range(len(texts)))
+    assert b"".join(placed["token_ids"].to_pylist()) == ids.tobytes()
+    assert max(b.nbytes for b in placed.to_batches()) < 2 * bpe.SLICE_BYTES

@@ -28,29 +28,46 @@ from wxspark.llm.arrow_text import binary_rows, encode_each, gather, plain, rele
 
 BLOCK_BYTES = 16 << 20
 BUCKETS = 4096
+#: Text, or words of buckets, that a task takes apart at once: words by themselves take many times the memory of their text.
+SLICE_BYTES = 1 << 20
+#: Words that are hashed, or put in their places, at once.
+SLICE_WORDS = 1 << 17
 
 
-def _read_block(block: pa.RecordBatch, id_col: str, text_col: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """A block's key, words per text, word numbers, and its distinct words by bucket with the buckets' ends.
+def _number_words(block: pa.RecordBatch, text_col: str) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Words per text, each word's place among the block's distinct words, and these, in order of appearance.
 
     Words are what stands between ASCII white space: the tokenizer drops white
     space, so words can be encoded apart.
     """
-    lists = pc.ascii_split_whitespace(pc.fill_null(block[text_col], ""))
-    words = lists.flatten().dictionary_encode()
-    bucket = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False) % BUCKETS
+    lengths, words = [], []
+    for part in text_blocks([block], text_col, SLICE_BYTES):
+        lists = pc.ascii_split_whitespace(pc.fill_null(part[text_col], ""))
+        lengths.append(pc.list_value_length(lists).to_numpy())
+        words.append(lists.flatten().dictionary_encode())
+    words = pa.chunked_array(words).unify_dictionaries()
+    return np.concatenate(lengths), np.concatenate([x.indices.to_numpy() for x in words.chunks]), words.chunk(0).dictionary
+
+
+def _read_block(block: pa.RecordBatch, id_col: str, text_col: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """A block's key, words per text, word numbers, and its distinct words by bucket with the buckets' ends."""
+    lengths, codes, words = _number_words(block, text_col)
+    bucket = np.empty(len(words), np.int16)
+    for i in range(0, len(words), SLICE_WORDS):
+        part = words.slice(i, SLICE_WORDS).to_numpy(zero_copy_only=False)
+        bucket[i : i + len(part)] = pd.util.hash_array(part, categorize=False) % BUCKETS
     order = np.argsort(bucket, kind="stable")
     number = np.empty(len(order), np.int32)
     number[order] = np.arange(len(order), dtype=np.int32)
-    codes = number[words.indices.to_numpy()] if len(order) else np.empty(0, np.int32)
+    codes = number[codes]
     ends = np.searchsorted(bucket[order], np.arange(BUCKETS), side="right")
-    distinct = words.dictionary.take(pa.array(order))
+    distinct = words.take(pa.array(order))
     # The ids tell blocks of copies apart, which would all meet in one group otherwise.
     digest = hashlib.blake2b(codes.tobytes(), digest_size=8)
     digest.update(repr(block[id_col].to_pylist()).encode())
     for part in distinct.buffers()[1:]:
         digest.update(part)
-    return int.from_bytes(digest.digest(), "little", signed=True), pc.list_value_length(lists).to_numpy(), codes, ends, distinct
+    return int.from_bytes(digest.digest(), "little", signed=True), lengths, codes, ends, distinct
 
 
 def _block_words(batches: Iterable[pa.RecordBatch], id_col: str, text_col: str) -> Iterator[pa.RecordBatch]:
@@ -86,7 +103,7 @@ def _encode_words(batches: Iterable[pa.RecordBatch], tokenizer_json: str) -> Ite
     narrow = np.dtype(np.min_scalar_type(max(tokenizer.get_vocab(with_added_tokens=True).values())))
     known: dict[str, bytes] = {}
     last = -1
-    for batch in batches:
+    for batch in text_blocks(batches, "words", SLICE_BYTES):
         rows = [x.split("\n") for x in batch["words"].to_pylist()]
         buckets = batch["bucket"].to_pylist()
         new = list(dict.fromkeys(w for row in rows for w in row if w not in known))
@@ -107,6 +124,19 @@ def _encode_words(batches: Iterable[pa.RecordBatch], tokenizer_json: str) -> Ite
             known = {w: known[w] for row, bucket in zip(rows, buckets) if bucket == last for w in row}
 
 
+def _join_tokens(tokens: np.ndarray, offsets: np.ndarray, codes: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all words end to end, and the texts' ends among them; ``text_ends`` count words."""
+    parts, before = [np.empty(0, "<u4")], 0
+    ends = [np.zeros(np.searchsorted(text_ends, 0, side="right"), np.int64)]
+    for start in range(0, len(codes), SLICE_WORDS):
+        flat, word_ends = gather(tokens, offsets, codes[start : start + SLICE_WORDS])
+        first, last = np.searchsorted(text_ends, [start, start + SLICE_WORDS], side="right")
+        ends.append(before + word_ends[text_ends[first:last] - start - 1])
+        parts.append(flat.astype("<u4"))
+        before += len(flat)
+    return np.concatenate(parts), np.concatenate(ends)
+
+
 def _place_tokens(blocks: pa.Table, words: pa.Table, id_col: str, narrow: str) -> pa.Table:
     """Token ids of every text of the blocks with one key, from the ids of their distinct words."""
     release_memory()  # what the group before this one left
@@ -122,12 +152,11 @@ def _place_tokens(blocks: pa.Table, words: pa.Table, id_col: str, narrow: str) -
         codes = np.frombuffer(raw, np.int32)
         if len(codes) and codes.max() >= len(counts):
             raise RuntimeError("the input rows changed while they were read")
-        flat, ends = gather(tokens, offsets, codes)
         text_ends = np.cumsum(blocks["lengths"][row].values.to_numpy(), dtype=np.int64)
-        token_ends = np.concatenate([[0], ends])[text_ends]
-        ids = blocks["ids"][row].values
-        out.append(pa.table({id_col: ids, "token_ids": plain(binary_rows(flat.astype("<u4"), token_ends))}))
-    return pa.concat_tables(out)
+        token_ids = plain(binary_rows(*_join_tokens(tokens, offsets, codes, text_ends)))
+        rows = pa.record_batch([blocks["ids"][row].values, token_ids], [id_col, "token_ids"])
+        out.extend(text_blocks([rows], "token_ids", SLICE_BYTES))  # Spark gets one slice at a time
+    return pa.Table.from_batches(out, pa.schema([(id_col, blocks.schema.field("ids").type.value_type), ("token_ids", pa.binary())]))
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
