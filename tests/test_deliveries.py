@@ -5,8 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from wxspark.functions.geo import haversine_km
+from wxspark.plans import ingest
 from wxspark.schema import FEED_FIELDS, FEED_LINE_SCHEMA
-from wxspark.sources import feed
+from wxspark.sources import feed, tables
 from wxspark.streaming import feed_stream
 
 
@@ -62,6 +63,29 @@ def test_old_files_and_deliveries_over_several_triggers_count_once(spark, tmp_pa
     assert row.std < 1e-12 and abs(row["mean"] - 33.8) < 1e-5
 
 
+def test_the_stream_merge_parses_and_moves_each_line_once(spark, tmp_path, sf0001, monkeypatch):
+    plans = []
+    write = ingest.store.write_time_table
+
+    def seen(df, path, placed=False):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, placed)
+
+    monkeypatch.setattr(ingest.store, "write_time_table", seen)
+    landing, table, quarantine = (str(tmp_path / name) for name in ("landing", "table", "quarantine"))
+    _land(spark, landing, "first", [(1, 1, "33.8"), (1, 1, "33.8"), (1, 2, "35.6")])
+    # A rejected line that was delivered twice, without a station.
+    bad = spark.read.parquet(f"{landing}/first").where("line_no = 1").withColumns({"station": F.lit("null"), "line_no": F.lit(9)})
+    bad.write.parquet(f"{landing}/second")
+    feed_stream.merge_stream(spark, landing, table, quarantine, str(tmp_path / "cp"), tables.observations(spark, sf0001))
+    assert [p.count("Exchange") for p in plans] == [1, 1]
+    assert "InMemoryTableScan" in plans[1]
+    merged = feed_stream.read_merged(spark, table).where("source = 'metar_feed'")
+    assert sorted((r.minute, round(r.temperature_fahrenheit, 1)) for r in merged.collect()) == [(1, 33.8), (2, 35.6)]
+    rejected = spark.read.parquet(quarantine).collect()
+    assert [(r.batch_id, r.line_no, r.reason) for r in rejected] == [(1, 9, "null_station")]
+
+
 def test_opposite_points_have_a_distance(spark):
     points = spark.range(-90, 91).select(F.col("id").cast("double").alias("lat"), (F.col("id") * 1.7).alias("lon"))
     far = points.select(haversine_km("lat", "lon", -F.col("lat"), F.col("lon") + 180).alias("km"))

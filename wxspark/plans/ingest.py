Stream merge (stream_feed_to_station_minute): parse each delivered line once

Symptom: A micro-batch was sorted and shuffled whole to drop copied lines, then parsed twice: once to find how its rows spread over time, once to deal them.
Evidence: On the 0.10 GB tables the merge shuffled 894 MB and read back 996 MB, at 1303 JVM CPU seconds a GB; the sort of whole lines and the parse ran again for the same rows.
Fix: Copies have one key and load order, so the merge drops them itself. Parsed lines stay on the executors' disks until they are written. Rejected lines are filtered before their copies are dropped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1636 -> 1152 s, shuffle 9.12 -> 7.68 GB, spill 0.26 -> 0.00 GB, read 4.08 -> 5.35 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 906 -> 218 MB; at 6 GB of input CPU 7246 -> 5294 s, shuffle 54.22 -> 45.40 GB, spill 6.58 -> 0.00 GB, read 24.30 -> 32.07 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1007 -> 319 MB; with hot keys, at 1 GB of input CPU 1419 -> 1223 s, shuffle 9.11 -> 7.68 GB, spill 0.26 -> 0.00 GB, read 4.07 -> 5.34 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 906 -> 218 MB.

@@ -28,6 +28,7 @@ from __future__ import annotations
 import math
 import time
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,6 +171,9 @@ class StationMinuteTable:
     writer = staticmethod(store.write_time_table)
     rule = staticmethod(last_per_station_minute)
 
+    #: Dealing rows by time goes over them twice, first to find how they spread.
+    passes = 2
+
     @staticmethod
     def reduce_and_write(rows: DataFrame, reduced, path: str) -> None:
         store.write_time_table(reduced(store.by_time(rows)), path, placed=True)
@@ -185,6 +189,7 @@ class StationDayTable:
     key = STATION_DAY_KEY
     writer = staticmethod(store.write_station_table)
     rule = staticmethod(last_per_station_day)
+    passes = 1
 
     @staticmethod
     def reduce_and_write(rows: DataFrame, reduced, path: str) -> None:
@@ -207,9 +212,17 @@ def create_table(spark: SparkSession, path: str, observations: DataFrame, layout
 def apply_lines(path: str, parsed: DataFrame, layout) -> None:
     """Merge parsed feed lines into the table; only the newest line of each key is written.
 
-    Copies of a line have one key and load order, so they may come along.
+    Copies of a line have one key and load order, so they may come along. Parsing
+    costs more than reading its result, so a layout that goes over the lines more
+    than once finds them parsed, on the executors' disks.
     """
-    layout.reduce_and_write(feed_rows(layout.feed_filter(parsed)), lambda rows: last_per_key(rows, layout.key, store.ORDER), path)
+    rows = feed_rows(layout.feed_filter(parsed))
+    if layout.passes > 1:
+        rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        layout.reduce_and_write(rows, lambda rows: last_per_key(rows, layout.key, store.ORDER), path)
+    finally:
+        rows.unpersist()
 
 
 def read_merged(

@@ -180,15 +180,15 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     ``impossible_time``: the five numbers are not a real calendar time;
     ``null_station``: station is NULL or the text ``null``.
     """
-    checked = time_checks(distinct_lines(lines))
     reason = (
         F.when(~F.col("_shape_ok"), F.lit("bad_time_shape"))
         .when(~F.col("_time_ok"), F.lit("impossible_time"))
         .when(~station_ok(), F.lit("null_station"))
     )
-    return checked.select("batch_id", "line_no", "station", "valid", reason.alias("reason")).where(
+    rejected = time_checks(lines).select("batch_id", "line_no", "station", "valid", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+    return distinct_lines(rejected)
 
 
 def bad_tokens(lines: DataFrame, fields=NUMERIC_FEED_FIELDS) -> DataFrame:
