@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same, duck
 from wxspark.plans import ingest, ingest_sql
 from wxspark.schema import FEED_FIELDS, FEED_LINE_SCHEMA
-from wxspark.sources import feed, tables
+from wxspark.sources import feed, store, tables
 
 
 def feed_lines(spark, rows):
@@ -117,8 +117,6 @@ def test_station_partitions_keep_codes_exactly(spark):
         (1, 4, "", "2015-01-01 00:20", "24", "60", "4", "null"),
     ])
     rows = ingest.load_feed(lines, ["station", "longitude", "latitude", "year", "month", "day"])
-    from wxspark.sources import store
-
     store.write_station_table(rows, f"{folder}/t")
     back = store.read_table(spark, f"{folder}/t", ingest.LOADED_COLUMNS, ingest.LOADED_SCHEMA, ingest.STATION_DAY_KEY, ingest.LINE_ORDER)
     assert sorted(r["station"] for r in back.collect()) == ["", "0123", "XAAB ", "xaab"]
@@ -185,6 +183,21 @@ def test_a_merge_moves_its_rows_once(spark, sf0001, monkeypatch):
     assert [df._jdf.queryExecution().executedPlan().toString().count("Exchange") for df in written] == [1, 1]
 
 
+def test_rows_are_sorted_once_to_be_stored_or_read(spark, sf0001, monkeypatch):
+    path = tempfile.mkdtemp(prefix="wxspark-sorts-") + "/t"
+    frames, write = [], store.write_time_table
+
+    def seen(df, path, placed=False):
+        frames.append(df.sortWithinPartitions(*store.TIME_SORT))
+        write(df, path, placed)
+
+    monkeypatch.setattr(store, "write_time_table", seen)
+    ingest.create_table(spark, path, tables.observations(spark, sf0001), ingest.StationMinuteTable)
+    frames.append(ingest.read_merged(spark, path))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in frames]
+    assert [(p.count("Sort ["), p.count("Exchange")) for p in plans] == [(1, 1), (1, 1)]
+
+
 def test_merge_takes_batches_that_only_their_lines_name(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="wxspark-unlisted-")
     obs, lines, batches = (read(spark, sf0001) for read in (tables.observations, tables.feed_lines, tables.feed_batches))

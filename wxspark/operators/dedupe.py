Station-minute table (resume_feed_ingest): sort whole rows once to store or read them

Symptom: Tasks that fill the table from the archive, and those that read the merged table, spill when partitions outgrow their memory.
Evidence: With 1 GB for six tasks and 2.03 million archive rows, a run spilled 581 MB. Storing sorted whole rows twice, by key and then by time, with both sorts in memory (309 MB, 159 MB in the largest task). Reading sorted them before and after the shuffle, though the first sort dropped almost no row.
Fix: The key has time first, so rows sorted by it are already in the table's order. Reading deals rows by key first and sorts them once; keys with a position are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1140 -> 1255 s, shuffle 6.97 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 4.34 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 906 -> 218 MB; at 6 GB of input CPU 5108 -> 4718 s, shuffle 41.33 -> 39.60 GB, spill 7.98 -> 0.00 GB, read 18.75 -> 25.16 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 1007 -> 319 MB; with hot keys, at 1 GB of input CPU 1202 -> 1073 s, shuffle 6.97 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 4.31 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 906 -> 218 MB.

@@ -20,7 +20,8 @@ from wxspark.schema import REPORT_COLUMNS
 # Storage keys of the three report tables.
 STATION_DAY_KEY = ["station", "longitude", "latitude", "year", "month", "day"]
 MINUTE_KEY = ["year", "month", "day", "hour", "minute"]
-STATION_MINUTE_KEY = ["station", "year", "month", "day", "hour", "minute"]
+# Time stands first, as in the time table's sort order: rows sorted to be reduced need no further sort to be written.
+STATION_MINUTE_KEY = [*MINUTE_KEY, "station"]
 
 
 def last_per_key(

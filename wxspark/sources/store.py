@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from wxspark.operators.dedupe import last_per_key
 
 ORDER = ["_rank", "_seq", "_line"]
+POSITION = ["longitude", "latitude"]
 TIME_SORT = ["year", "month", "day", "hour", "minute"]
 
 
@@ -75,9 +76,15 @@ def read_table(
     columns reach the scan. The declared schema keeps
     partition values as stored (no type inference turns a station code into a
     number).
+
+    Each load wrote a key once at most, so rows are dealt by key as they are:
+    reducing them before, too, would sort whole rows in every scan and drop few.
     """
     rows = spark.read.schema(schema).parquet(path).where(state or "true")
-    return last_per_key(rows.select(*dict.fromkeys([*key, *columns, *order])), key, order).select(*columns)
+    rows = rows.select(*dict.fromkeys([*key, *columns, *order]))
+    if not set(POSITION) & set(key):  # Spark groups by another form of floats, for which it would sort dealt rows twice
+        rows = rows.repartition(*key)
+    return last_per_key(rows, key, order).select(*columns)
 
 
 def fold(spark: SparkSession, path: str, target: str, schema, key: Sequence[str], writer, order: Sequence[str] = ORDER) -> None:
