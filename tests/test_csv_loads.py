@@ -59,6 +59,22 @@ def test_every_field_survives_however_files_are_split(spark, tmp_path, split_siz
         assert {f: got[key][f] for f in FEED_FIELDS} == {f: line.get(f, "null") for f in FEED_FIELDS}
 
 
+def test_files_are_read_once_and_headers_are_looked_up_apart(spark, tmp_path, monkeypatch):
+    write_files(tmp_path / "in", {"a": made_up_lines(20, 1), "b": made_up_lines(20, 2)}, seed=3)
+    sources, write = {}, feed.checkpoint
+
+    def seen(df, name):
+        leaves = df._jdf.queryExecution().withCachedData().collectLeaves()
+        sources[name] = {leaves.apply(i).nodeName() for i in range(leaves.size())}, df.inputFiles()
+        return write(df, name)
+
+    monkeypatch.setattr(feed, "checkpoint", seen)
+    feed.read_feed_csv(spark, str(tmp_path / "in"))
+    assert sources["csv-records"][0] == {"InMemoryRelation"}
+    files = sources["csv-header-names"][1]
+    assert files and all("/csv-headers-" in file for file in files)
+
+
 def test_a_file_without_a_field_is_refused(spark, tmp_path):
     write_files(tmp_path / "in", {"a": made_up_lines(2, 1)})
     (tmp_path / "in" / "b.csv").write_text("station,valid\nXAAA,2015-01-01 00:20\n")

@@ -14,6 +14,7 @@ copy and counts once. Load order is batch_id, then line_no.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +43,9 @@ def _csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     record when the quotes before it in its file are even in number; it is
     counted within its part, and the parts' sums give the state in which each
     part starts. Only records of several lines are put together from rows.
+
+    Files are read once: the counted lines stay on the executors' disks until
+    the records are written.
     """
     lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
     lines = lines.select(
@@ -54,6 +58,7 @@ def _csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     part = Window.partitionBy("file", "start").orderBy("at")
     lines = lines.withColumn("inside", (F.sum("odd").over(part) - F.col("odd")) % 2)
     lines = lines.withColumns({"inside_lines": F.sum("inside").over(part), "lines": F.row_number().over(part)})
+    lines = lines.persist(StorageLevel.DISK_ONLY)
 
     parts = lines.groupBy("file", "start").agg((F.sum("odd") % 2).alias("turns"), F.sum("inside").alias("n_inside"), F.count("*").alias("n"))
     earlier = Window.partitionBy("file").orderBy("start")
@@ -69,7 +74,11 @@ def _csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     joined = placed.where("not whole").groupBy("file", "record").agg(F.array_join(pieces["value"], "\n").alias("text"))
     records = placed.where("whole").select("file", "record", F.col("value").alias("text")).unionByName(joined)
     # A carriage return at the end belongs to the line break: within a field it would stand before a quote.
-    return records.select("file", "record", F.regexp_replace("text", "\r$", "").alias("text")).where("text != ''")
+    records = records.select("file", "record", F.regexp_replace("text", "\r$", "").alias("text")).where("text != ''")
+    try:
+        return checkpoint(records, "csv-records")
+    finally:
+        lines.unpersist()
 
 
 def read_feed_csv(spark: SparkSession, path: str | list[str], batch_id: int = 1) -> DataFrame:
@@ -83,21 +92,21 @@ def read_feed_csv(spark: SparkSession, path: str | list[str], batch_id: int = 1)
     the order of their paths. ``line_no`` numbers a file's data lines from 1;
     blank lines count, but aren't returned.
     """
-    records = checkpoint(_csv_records(spark, path), "csv-records")
+    records = _csv_records(spark, path)
     options = {"quote": '"', "escape": '"', "lineSep": "\n", "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
     def fields(width: int):
         row = F.from_csv("text", F.lit(", ".join(f"c{i} string" for i in range(width))), options)
         return row, F.array(*[F.coalesce(F.col(f"row.c{i}"), F.lit("")) for i in range(width)])
 
-    headers = records.where("record = 0")
+    headers = checkpoint(records.where("record = 0"), "csv-headers")
     width = (headers.agg(F.max(F.length("text") - F.length(F.replace("text", F.lit(","), F.lit(""))))).first()[0] or 0) + 1
     row, values = fields(width)
     # One row per file goes through this window, not the files' lines.
     delivery = (F.row_number().over(Window.orderBy("file")) + batch_id - 1).cast("long")
     names = headers.select("file", delivery.alias("batch_id"), row.alias("row")).select("file", "batch_id", values.alias("names"))
     wanted = F.array(*[F.lit(f) for f in FEED_FIELDS])
-    names = checkpoint(names.withColumn("names", F.transform("names", lambda n: F.btrim(F.replace(n, F.lit("\ufeff"), F.lit(""))))), "csv-headers")
+    names = checkpoint(names.withColumn("names", F.transform("names", lambda n: F.btrim(F.replace(n, F.lit("\ufeff"), F.lit(""))))), "csv-header-names")
     short = names.select("file", F.array_except(wanted, "names").alias("missing")).where(F.size("missing") > 0).first()
     if short:
         raise ValueError(f"{short['file']} lacks the fields {short['missing']}")
